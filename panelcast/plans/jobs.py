@@ -353,3 +353,63 @@ def series_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_LIST = FEATURES
+
+
+# ------------------------------------------------------------ FTRL learner
+
+
+def _ftrl_inputs(spark: SparkSession, data_dir: str):
+    from panelcast.plans import learner
+
+    inp = load_inputs(spark, data_dir)
+    return inp, learner
+
+
+def ftrl_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three passes of FTRL over the history in load order; holdout error per pass."""
+    inp, learner = _ftrl_inputs(spark, data_dir)
+    _, report = learner.train(spark, inp.history, inp.paths("demand_history"))
+    return spark.createDataFrame(
+        [(r["epoch"], r["holdout_rows"], r["holdout_rmsle"]) for r in report],
+        "epoch int, holdout_rows bigint, holdout_rmsle double",
+    )
+
+
+def final_ftrl_state(inp: Inputs) -> DataFrame:
+    from panelcast.plans import learner
+
+    state_path, _ = learner.train(inp.spark, inp.history, inp.paths("demand_history"))
+    return inp.spark.read.parquet(state_path)
+
+
+def ftrl_state_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every touched index of the trained learner with z, n and its weight; stored."""
+    from panelcast.operators import ftrl
+
+    inp = load_inputs(spark, data_dir)
+    key = fingerprint(spark, inp.paths("demand_history"), {"export": "weights"})
+    table = Store(spark).replace("ftrl_weights", key, ftrl.export_weights(final_ftrl_state(inp), ftrl.FtrlParams()))
+    return table.select("index", "z", "n", "w")
+
+
+def ftrl_forecast_table(inp: Inputs) -> DataFrame:
+    from panelcast.plans import learner
+
+    return learner.forecast(inp.requests, final_ftrl_state(inp))
+
+
+def ftrl_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request scored with the final learner state; CSV with 3 decimals, sorted by id."""
+    inp = load_inputs(spark, data_dir)
+    store = Store(spark)
+    key = fingerprint(spark, inp.paths("forecast_requests", "demand_history"), {"model": "ftrl"})
+    attempt, path = store.new_attempt("ftrl_forecast", key)
+    ingest.write_forecast_csv(ftrl_forecast_table(inp), path, decimals=3)
+    return ingest.read_forecast_csv(spark, store.publish("ftrl_forecast", key, attempt))
+
+
+def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """31 hashed one-hot indices per request: bias, five keys and their 2-, 3- and 4-way crosses."""
+    from panelcast.operators import hashing
+
+    return hashing.hash_features(load_inputs(spark, data_dir).requests)
