@@ -82,8 +82,11 @@ def mean_price_by_product(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC) ->
     or the amount is null. It is not total money over total units.
     """
     price = unit_price(F.col(spec.amount), F.col(spec.units))
+    # Summed as decimals, the mean does not depend on the order in which
+    # tasks combine their partial sums, so reruns and refreshes agree bit for bit.
+    exact = price.cast("decimal(38,18)")
     return history.groupBy(spec.product).agg(
-        F.avg(price).alias("price"),
+        (F.sum(exact) / F.count(exact)).cast("double").alias("price"),
         F.count(price).alias("priced_rows"),
     )
 

@@ -74,8 +74,14 @@ def supported_series(
 def _ranked_observations(history: DataFrame, target_week: int, span: int, min_obs: int, spec: PanelSpec):
     obs = _series_window_rows(history, target_week, span, spec).filter(F.col(spec.target).isNotNull())
     series = Window.partitionBy(*spec.keys)
+    # Week, then load time; rows tied on both are ordered by their values so
+    # that the choice of last and first observation is reproducible.
     order = Window.partitionBy(*spec.keys).orderBy(
-        F.col(spec.period).desc(), F.col(spec.loaded_at).desc()
+        F.col(spec.period).desc(),
+        F.col(spec.loaded_at).desc_nulls_last(),
+        F.col(spec.target).desc_nulls_last(),
+        F.col(spec.units).desc_nulls_last(),
+        F.col(spec.amount).desc_nulls_last(),
     )
     return (
         obs.select(

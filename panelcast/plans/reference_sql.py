@@ -411,7 +411,8 @@ obs AS (
   SELECT w.depot_id, w.channel_id, w.route_id, w.client_id, w.product_id, w.demand AS d,
          CASE WHEN w.units_sold <> 0 THEN w.sales_amount / w.units_sold END AS p,
          row_number() OVER (PARTITION BY w.depot_id, w.channel_id, w.route_id, w.client_id, w.product_id
-                            ORDER BY w.week DESC, w.loaded_at DESC) AS r,
+                            ORDER BY w.week DESC, w.loaded_at DESC NULLS LAST, w.demand DESC NULLS LAST,
+                                     w.units_sold DESC NULLS LAST, w.sales_amount DESC NULLS LAST) AS r,
          count(*) OVER (PARTITION BY w.depot_id, w.channel_id, w.route_id, w.client_id, w.product_id) AS n
   FROM win w JOIN supp s USING (depot_id, channel_id, route_id, client_id, product_id)
   WHERE w.demand IS NOT NULL

@@ -7,46 +7,68 @@ import math
 import pandas as pd
 
 
-def _norm(v, places: int):
+def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, places) + 0.0
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+    if hasattr(v, "item") and not isinstance(v, (str, bytes, list, tuple)):
         try:
-            return _norm(v.item(), places)
+            v = v.item()
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     return v
 
 
-def frame_rows(pdf: pd.DataFrame, places: int = 6) -> list[tuple]:
+def frame_rows(pdf: pd.DataFrame) -> list[tuple]:
     pdf = pdf.astype(object).where(pd.notnull(pdf), None)
-    rows = [tuple(_norm(v, places) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
+
+
+def _sort_key(row: tuple):
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, ""))
+        elif isinstance(x, bool):
+            out.append((1, str(x)))
+        elif isinstance(x, (int, float)):
+            out.append((2, round(float(x), 3)))
+        else:
+            out.append((3, str(x)))
+    return tuple(out)
 
 
-def spark_rows(df, places: int = 6) -> tuple[list[str], list[tuple]]:
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
     cols = df.columns
     pdf = pd.DataFrame([tuple(r) for r in df.collect()], columns=cols)
-    return cols, frame_rows(pdf, places)
+    return cols, frame_rows(pdf)
 
 
-def duck_rows(con, sql: str, places: int = 6) -> tuple[list[str], list[tuple]]:
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     pdf = con.execute(sql).df()
-    return list(pdf.columns), frame_rows(pdf, places)
+    return list(pdf.columns), frame_rows(pdf)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
 
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
 
-def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    from collections import Counter
 
-    ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return f"rows {len(a)} vs {len(b)}; only in spark: {only_a}; only in reference: {only_b}"
+def diff(a: list[tuple], b: list[tuple], limit: int = 3) -> str:
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)][:limit]
+    return f"rows {len(a)} vs {len(b)}; first differing pairs: {bad}"
