@@ -79,7 +79,7 @@ def _ranked_observations(history: DataFrame, target_week: int, span: int, min_ob
     order = Window.partitionBy(*spec.keys).orderBy(
         F.col(spec.period).desc(),
         F.col(spec.loaded_at).desc_nulls_last(),
-        F.col(spec.target).desc_nulls_last(),
+        F.col("_d").desc_nulls_last(),
         F.col(spec.units).desc_nulls_last(),
         F.col(spec.amount).desc_nulls_last(),
     )
@@ -88,6 +88,8 @@ def _ranked_observations(history: DataFrame, target_week: int, span: int, min_ob
             *spec.keys,
             spec.period,
             spec.loaded_at,
+            spec.units,
+            spec.amount,
             F.col(spec.target).cast("double").alias("_d"),
             unit_price(F.col(spec.amount), F.col(spec.units)).alias("_price"),
         )
