@@ -1,11 +1,11 @@
 """Per-pair history features: weekly aggregates, lags, priors and frequency.
 
-The history is first aggregated to one row per (product, client, week). That
-aggregate runs with map-side partial aggregation, so a client or pair holding
-a large share of the rows collapses to a handful of partial rows per task
-before the shuffle. The exact median is Spark's ``median`` aggregate, whose
-buffer is a value-to-count map; demand values are whole numbers, so even a
-very large group keeps a small buffer.
+The history is first aggregated to one row per (product, client, week),
+through the count of each distinct demand value. That aggregate runs with
+map-side partial aggregation, so a client or pair holding a large share of
+the rows collapses to a handful of partial rows per task before the
+shuffle; demand values are whole numbers, so even a very large group has
+few distinct values, and the exact median is read from their running count.
 
 Lags and priors are one window over that aggregate, partitioned by pair and
 ordered by week. A lag of k weeks uses a *range* frame of exactly [-k, -k],
@@ -30,15 +30,38 @@ def pair_week_aggregates(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC) ->
     (exact, even counts average the two middle values) and
     ``log_demand_mean`` (mean of ln(1 + demand)) are null when no row has
     demand.
+
+    Everything comes from the count of each distinct demand value of a
+    group: a hash aggregate with map-side combine, so a pair holding a huge
+    share of the rows shrinks to one row per distinct value before any
+    shuffle. The median is then read off the running count of those values
+    in demand order, a window whose partitions hold one group's distinct
+    values only.
     """
-    d = F.col(spec.target).cast("double")
-    return history.groupBy(*spec.pair, spec.period).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(d).alias("demand_rows"),
-        F.sum(d).alias("demand_sum"),
-        F.median(d).alias("demand_median"),
-        F.avg(F.log1p(d)).alias("log_demand_mean"),
-        F.sum(F.log1p(d)).alias("log_demand_sum"),
+    keys = [*spec.pair, spec.period]
+    value = F.col(spec.target).cast("double")
+    counts = history.groupBy(*keys, value.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = F.col("_v").isNotNull()
+    known = F.when(valued, F.col("_c")).otherwise(F.lit(0))
+    ranked = counts.withColumns({"_n": F.sum(known).over(group), "_cum": F.sum(known).over(upto)})
+    before = F.col("_cum") - known
+
+    def value_at(position):
+        # The value whose run of copies covers the 1-based position in sorted order.
+        return F.max(F.when(valued & (before < position) & (position <= F.col("_cum")), F.col("_v")))
+
+    lower = F.floor((F.col("_n") + 1) / 2)
+    upper = F.floor(F.col("_n") / 2) + 1
+    log_sum = F.sum(F.log1p("_v") * F.col("_c"))
+    return ranked.groupBy(*keys).agg(
+        F.sum("_c").alias("rows"),
+        F.sum(known).alias("demand_rows"),
+        F.sum(F.col("_v") * F.col("_c")).alias("demand_sum"),
+        ((value_at(lower) + value_at(upper)) / 2).alias("demand_median"),
+        (log_sum / F.sum(F.when(valued, F.col("_c")))).alias("log_demand_mean"),
+        log_sum.alias("log_demand_sum"),
     )
 
 
