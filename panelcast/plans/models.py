@@ -23,7 +23,7 @@ from panelcast.plans import jobs
 from panelcast.plans.tables import Inputs, load_inputs, stored_product_info, stored_town_counts
 from panelcast.sources import ingest
 from panelcast.sources.store import Store, fingerprint, path_exists, write_text
-from panelcast.spec import DEFAULT_SPEC, FEATURES
+from panelcast.spec import DEFAULT_SPEC, FEATURES, TRAINING_WEEKS
 
 S = DEFAULT_SPEC
 TRAIN_INPUTS = ("demand_history", "depot_towns", "product_catalog")
@@ -38,14 +38,18 @@ def _read_small(spark: SparkSession, path: str) -> str:
 # ----------------------------------------------------------- segmentation
 
 
-def stored_segmentation(inp: Inputs, k: int = 3, ratio: float = 0.9) -> tuple[segments.Segmentation, DataFrame]:
+def stored_segmentation(
+    inp: Inputs, k: int = 3, ratio: float = 0.9, weeks=TRAINING_WEEKS
+) -> tuple[segments.Segmentation, DataFrame]:
     """Scaling, basis and centroids fitted on the training table; reused when stored.
 
-    Returns the segmentation and the training table.
+    Returns the segmentation and the training table of the target ``weeks``.
     """
     spark = inp.spark
-    table = jobs.build_training_table(inp)
-    key = fingerprint(spark, inp.paths(*TRAIN_INPUTS), {"k": k, "ratio": ratio, "model": "segmentation"})
+    table = jobs.build_training_table(inp, weeks)
+    key = fingerprint(
+        spark, inp.paths(*TRAIN_INPUTS), {"k": k, "ratio": ratio, "model": "segmentation", "weeks": list(weeks)}
+    )
     base = Store(spark).location("segmentation", key)
     doc = f"{base}/segmentation.json"
     if path_exists(spark, f"{base}/_DONE"):
@@ -111,14 +115,17 @@ def stored_tree_model(
     return model, report
 
 
-def _model_key(inp: Inputs, params: boosting.TreeParams, subset: str) -> str:
-    return fingerprint(inp.spark, inp.paths(*TRAIN_INPUTS), {"params": asdict(params), "subset": subset})
+def _model_key(inp: Inputs, params: boosting.TreeParams, subset: str, weeks=TRAINING_WEEKS) -> str:
+    return fingerprint(
+        inp.spark, inp.paths(*TRAIN_INPUTS), {"params": asdict(params), "subset": subset, "weeks": list(weeks)}
+    )
 
 
-def global_model(inp: Inputs, params: boosting.TreeParams = GBT):
-    table = jobs.build_training_table(inp)
+def global_model(inp: Inputs, params: boosting.TreeParams = GBT, weeks=TRAINING_WEEKS):
+    table = jobs.build_training_table(inp, weeks)
     stats = scaling.feature_stats(table)
-    model, report = stored_tree_model(inp.spark, training_rows(table, stats), _model_key(inp, params, "all"), params)
+    key = _model_key(inp, params, "all", weeks)
+    model, report = stored_tree_model(inp.spark, training_rows(table, stats), key, params)
     return model, report, stats
 
 
@@ -136,21 +143,23 @@ def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, report)
 
 
-def cluster_models(inp: Inputs, params: boosting.TreeParams = GBT):
+def cluster_models(inp: Inputs, params: boosting.TreeParams = GBT, weeks=TRAINING_WEEKS):
     """One model per training segment (the global model for an empty segment)."""
     spark = inp.spark
-    seg, table = stored_segmentation(inp)
+    seg, table = stored_segmentation(inp, weeks=weeks)
     stats = scaling.feature_stats(table)
     # The assignment is stored once: each segment's fit then filters a plain
     # column instead of re-deriving (and inlining) the distance expressions.
-    key = fingerprint(spark, inp.paths(*TRAIN_INPUTS), {"clustered": asdict(params)})
+    key = fingerprint(spark, inp.paths(*TRAIN_INPUTS), {"clustered": asdict(params), "weeks": list(weeks)})
     clustered = Store(spark).materialize(
         "clustered_training", key, lambda: seg.assign(table, list(table.columns)).select(*table.columns, "cluster")
     )
-    return seg, stats, fit_per_cluster(inp, clustered, stats, len(seg.centroids), params)
+    return seg, stats, fit_per_cluster(inp, clustered, stats, len(seg.centroids), params, weeks)
 
 
-def fit_per_cluster(inp: Inputs, clustered: DataFrame, stats, k: int, params: boosting.TreeParams = GBT):
+def fit_per_cluster(
+    inp: Inputs, clustered: DataFrame, stats, k: int, params: boosting.TreeParams = GBT, weeks=TRAINING_WEEKS
+):
     """Fit one model per value of ``cluster``; fails when the rows carry no cluster."""
     if "cluster" not in clustered.columns:
         raise ValueError("training rows carry no cluster column")
@@ -159,10 +168,11 @@ def fit_per_cluster(inp: Inputs, clustered: DataFrame, stats, k: int, params: bo
         rows = training_rows(clustered.filter(F.col("cluster") == c), stats)
         n = rows.count()
         try:
-            model, report = stored_tree_model(inp.spark, rows, _model_key(inp, params, f"cluster={c}"), params)
+            key = _model_key(inp, params, f"cluster={c}", weeks)
+            model, report = stored_tree_model(inp.spark, rows, key, params)
         except ValueError:
             # Too few rows for a split of their own: the segment is served by the global model.
-            model, report, _ = global_model(inp, params)
+            model, report, _ = global_model(inp, params, weeks)
         out[c] = (model, report, n)
     return out
 
@@ -307,6 +317,43 @@ def cluster_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_forecast(inp, "cluster_forecast", cluster_forecast_table(inp), {"m": "cluster"})
 
 
+def backtest_cluster_forecast(spark: SparkSession, data_dir: str, target_week: int = 9) -> DataFrame:
+    """Held-out accuracy of the segmented tree forecast on a week with known demand.
+
+    Scaling, PCA, segments and per-segment models are fitted on the
+    training rows of the two weeks before ``target_week`` only; every row of
+    the target week is then built into a feature row the way training rows
+    are (lags and priors from earlier weeks), assigned to its segment and
+    scored by that segment's model. One row: rows scored, the forecast's
+    RMSLE, and the RMSLE of the best constant forecast, exp(mean ln(1 +
+    demand)) - 1, whose error is the population deviation of ln(1 + demand).
+    """
+    inp = load_inputs(spark, data_dir)
+    weeks = (target_week - 2, target_week - 1)
+    seg, stats, fitted = cluster_models(inp, weeks=weeks)
+    actual = jobs.build_training_table(inp, (target_week,)).filter(F.col(S.target).isNotNull())
+    keyed = actual.withColumn(S.row_id, F.monotonically_increasing_id())
+    key = fingerprint(spark, inp.paths(*TRAIN_INPUTS), {"backtest": target_week})
+    store = Store(spark)
+    rows = store.replace("backtest_rows", key, keyed)
+    assigned = store.replace("backtest_clusters", key, seg.assign(rows, [S.row_id])).select(S.row_id, "cluster")
+    with_cluster = rows.join(assigned, S.row_id)
+    parts = [
+        score_with(model, with_cluster.filter(F.col("cluster") == c), stats).withColumnRenamed(S.target, "forecast")
+        for c, (model, _, _) in fitted.items()
+    ]
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
+    joined = scored.join(rows.select(S.row_id, S.target), S.row_id)
+    actual_log = F.log1p(F.col(S.target))
+    return joined.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(F.pow(F.log1p("forecast") - actual_log, 2))).alias("rmsle"),
+        F.stddev_pop(actual_log).alias("constant_rmsle"),
+    ).select(F.lit(target_week).alias("week"), "rows", "rmsle", "constant_rmsle")
+
+
 def per_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per training week (10% holdout); each forecasts every request of weeks 10 and 11."""
     inp = load_inputs(spark, data_dir)

@@ -370,3 +370,12 @@ def test_ftrl_forecast_equal_keys_equal_demand(spark, sf_small):
 def test_inputs_load(spark, sf_small):
     inp = load_inputs(spark, sf_small)
     assert inp.history.count() > 0 and inp.requests.count() > 0
+
+
+def test_cluster_forecast_backtest_beats_constant(spark, sf_small):
+    got = models.backtest_cluster_forecast(spark, sf_small).collect()
+    assert len(got) == 1
+    r = got[0]
+    week9 = jobs.build_training_table(load_inputs(spark, sf_small), (9,)).filter(F.col("demand").isNotNull())
+    assert r["week"] == 9 and r["rows"] == week9.count() > 0
+    assert r["rmsle"] < r["constant_rmsle"]
