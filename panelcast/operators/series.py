@@ -5,10 +5,9 @@ T the window is weeks T-4..T; a series is supported when it has more than
 two rows with demand there. Its observations are those rows ordered by
 week, then load time; the last one is the target, the others describe it.
 
-Everything is one aggregate per series over rows that carry their rank
-from the end (a descending ``row_number`` over the series window). The
-window partitions by the full five-key series, whose rows are bounded by
-the deliveries of one series in five weeks.
+Everything is aggregates per series with map-side partial aggregation and
+one join back to a one-row-per-series table, so a series holding a large
+share of all rows is never gathered in a single task.
 
 Product summaries (means and reach) are plain aggregates with map-side
 partial aggregation; ``approx_count_distinct`` keeps one fixed-size sketch
@@ -17,7 +16,7 @@ per product per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import unit_price
@@ -63,39 +62,31 @@ def supported_series(
 ) -> DataFrame:
     """History rows of the window whose series has at least ``min_obs`` rows with demand there."""
     rows = _series_window_rows(history, target_week, span, spec)
-    series = Window.partitionBy(*spec.keys)
-    return (
-        rows.withColumn("_obs", F.count(F.col(spec.target)).over(series))
+    supported = (
+        rows.groupBy(*spec.keys)
+        .agg(F.count(F.col(spec.target)).alias("_obs"))
         .filter(F.col("_obs") >= min_obs)
-        .drop("_obs")
+        .select(*spec.keys)
     )
+    # One row per supported series on the right: a series holding a large
+    # share of the rows is split across tasks by adaptive skew-join handling.
+    return rows.join(supported, spec.keys, "left_semi")
 
 
-def _ranked_observations(history: DataFrame, target_week: int, span: int, min_obs: int, spec: PanelSpec):
-    obs = _series_window_rows(history, target_week, span, spec).filter(F.col(spec.target).isNotNull())
-    series = Window.partitionBy(*spec.keys)
-    # Week, then load time; rows tied on both are ordered by their values so
-    # that the choice of last and first observation is reproducible.
-    order = Window.partitionBy(*spec.keys).orderBy(
-        F.col(spec.period).desc(),
-        F.col(spec.loaded_at).desc_nulls_last(),
-        F.col("_d").desc_nulls_last(),
-        F.col(spec.units).desc_nulls_last(),
-        F.col(spec.amount).desc_nulls_last(),
-    )
-    return (
-        obs.select(
-            *spec.keys,
-            spec.period,
-            spec.loaded_at,
-            spec.units,
-            spec.amount,
-            F.col(spec.target).cast("double").alias("_d"),
-            unit_price(F.col(spec.amount), F.col(spec.units)).alias("_price"),
-        )
-        .withColumn("_n", F.count(F.lit(1)).over(series))
-        .filter(F.col("_n") >= min_obs)
-        .withColumn("_from_end", F.row_number().over(order))
+def _order_key(spec: PanelSpec) -> Column:
+    """Observation order as one comparable value: week, load time, then the row's values.
+
+    The largest key is the last observation. Rows tied on week and load time
+    are ordered by demand, units and amount (a missing amount first), so the
+    choice of last and first is reproducible; exact copies share a key.
+    """
+    return F.struct(
+        F.col(spec.period).alias("week"),
+        F.col(spec.loaded_at).alias("loaded_at"),
+        F.col(spec.target).cast("double").alias("d"),
+        F.col(spec.units).alias("units"),
+        F.col(spec.amount).isNotNull().alias("has_amount"),
+        F.col(spec.amount).alias("amount"),
     )
 
 
@@ -109,35 +100,74 @@ def series_profile(
     trend = target / first - 1 (null when the first is 0); price, the mean
     unit price before the last observation, null when any of those prices is
     undefined (void).
+
+    The plan has no window over a series, so no series is ever gathered in
+    one task: a first aggregate finds each series' row count and its last
+    and first observations (maximum and minimum of the order key); the rows
+    are joined back to that one-row-per-series table and a second aggregate
+    takes the statistics of the rows other than the last. Copies of the last
+    row count as earlier rows, all but one of them, which adds ``copies - 1``
+    values equal to the target; the deviation merges the two parts with the
+    pairwise (Chan) update. Both aggregates combine partial results per task.
     """
-    ranked = _ranked_observations(history, target_week, span, min_obs, spec)
-    earlier = F.col("_from_end") > 1
-    d_earlier = F.when(earlier, F.col("_d"))
-    p_earlier = F.when(earlier, F.col("_price"))
-    agg = ranked.groupBy(*spec.keys).agg(
-        F.min(d_earlier).alias("min_demand"),
-        F.max(d_earlier).alias("max_demand"),
-        F.avg(d_earlier).alias("mean_demand"),
-        F.stddev_pop(d_earlier).alias("std_demand"),
-        F.max(F.when(F.col("_from_end") == 2, F.col("_d"))).alias("last_week"),
-        F.max(F.when(F.col("_from_end") == 1, F.col("_d"))).alias("target"),
-        F.max(F.when(F.col("_from_end") == F.col("_n"), F.col("_d"))).alias("_first"),
-        F.avg(p_earlier).alias("_price_mean"),
-        F.count(p_earlier).alias("_priced"),
-        F.count(d_earlier).alias("_earlier"),
+    obs = (
+        _series_window_rows(history, target_week, span, spec)
+        .filter(F.col(spec.target).isNotNull())
+        .select(
+            *spec.keys,
+            _order_key(spec).alias("_o"),
+            F.col(spec.target).cast("double").alias("_d"),
+            unit_price(F.col(spec.amount), F.col(spec.units)).alias("_price"),
+        )
+    )
+    ends = (
+        obs.groupBy(*spec.keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("_o").alias("_last"), F.min("_o").alias("_first"))
+        .filter(F.col("_n") >= min_obs)
+    )
+    marked = obs.join(ends, spec.keys).withColumn("_is_last", F.col("_o") == F.col("_last"))
+    other = ~F.col("_is_last")
+    d_other = F.when(other, F.col("_d"))
+    p_other = F.when(other, F.col("_price"))
+    agg = marked.groupBy(*spec.keys).agg(
+        F.first("_n").alias("_n"),
+        F.first("_last").alias("_last"),
+        F.first("_first").alias("_first"),
+        F.sum(F.col("_is_last").cast("int")).alias("_copies"),
+        F.count(d_other).alias("_n1"),
+        F.min(d_other).alias("_min1"),
+        F.max(d_other).alias("_max1"),
+        F.avg(d_other).alias("_mean1"),
+        F.var_pop(d_other).alias("_var1"),
+        F.max(F.when(other, F.col("_o"))).alias("_prev"),
+        F.sum(p_other).alias("_psum1"),
+        F.count(p_other).alias("_priced1"),
+    )
+    target = F.col("_last.d")
+    extra = F.col("_copies") - F.lit(1)  # copies of the last row that count as earlier rows
+    n1 = F.col("_n1").cast("double")
+    n_earlier = n1 + extra.cast("double")
+    mean1 = F.coalesce(F.col("_mean1"), F.lit(0.0))
+    mean = (n1 * mean1 + extra.cast("double") * target) / n_earlier
+    m2 = (
+        F.coalesce(F.col("_var1"), F.lit(0.0)) * n1
+        + n1 * extra.cast("double") / n_earlier * F.pow(target - mean1, 2)
     )
+    with_copies = extra > 0
+    last_price = unit_price(F.col("_last.amount"), F.col("_last.units"))
+    void = (F.col("_priced1") < F.col("_n1")) | (with_copies & last_price.isNull())
+    price_sum = F.coalesce(F.col("_psum1"), F.lit(0.0)) + F.when(with_copies, extra * last_price).otherwise(0.0)
+    first = F.col("_first.d")
     return agg.select(
         *spec.keys,
-        "min_demand",
-        "max_demand",
-        "mean_demand",
-        "std_demand",
-        "last_week",
-        F.try_subtract(F.try_divide(F.col("target"), F.nullif(F.col("_first"), F.lit(0.0))), F.lit(1.0)).alias(
-            "trend"
-        ),
-        "target",
-        F.when(F.col("_priced") == F.col("_earlier"), F.col("_price_mean")).alias("price"),
+        F.when(with_copies, F.least(F.col("_min1"), target)).otherwise(F.col("_min1")).alias("min_demand"),
+        F.when(with_copies, F.greatest(F.col("_max1"), target)).otherwise(F.col("_max1")).alias("max_demand"),
+        F.when(with_copies, mean).otherwise(F.col("_mean1")).alias("mean_demand"),
+        F.when(with_copies, F.sqrt(m2 / n_earlier)).otherwise(F.sqrt(F.col("_var1"))).alias("std_demand"),
+        F.when(with_copies, target).otherwise(F.col("_prev.d")).alias("last_week"),
+        F.try_subtract(F.try_divide(target, F.nullif(first, F.lit(0.0))), F.lit(1.0)).alias("trend"),
+        target.alias("target"),
+        F.when(~void, price_sum / n_earlier).alias("price"),
     )
 
 
