@@ -3,9 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, mixing, near_dedup, packing, quality
-from panelcast.llm.texts import read_table, tokenizer_dir
+from panelcast.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality, token_counts, transcripts
+from panelcast.llm.texts import fold, read_table, tokenizer_dir
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    network = language_id.fit_network(docs.where(~held_out))
+    found = language_id.identify_languages(docs, network, [F.col("doc_id"), held_out.alias("held_out")])
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and how much of it fits in 1,024 tokens."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), f"{tokenizer_dir()}/byte_bpe_50k.json")
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of every conversation with its recovered role, in canonical form."""
+    turns = read_table(spark, data_dir, "conversations")
+    return transcripts.format_turns(turns, transcripts.fit_turn_model(turns))
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

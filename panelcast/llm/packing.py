@@ -32,7 +32,7 @@ BINS = 128
 #: Tokens that a task packs at once.
 BLOCK_TOKENS = 6_000_000
 #: Words whose tokens a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"

@@ -1,8 +1,14 @@
 """Quality rules: word statistics and language-specific perplexity bands.
 
 A character 4-gram model with modified Kneser-Ney smoothing is counted by
-Spark over all texts of a language. Documents whose perplexity lies far below
-the language's usual values (repetition) or far above (noise) are rejected.
+Spark over all texts of a language. Documents whose log perplexity lies far
+below the language's usual values (repetition, symbol spam) or far above
+(noise, word lists) are rejected.
+
+A document in one language may quote another. Its text is therefore read in
+short segments, each compared with what is usual for the language that fits it
+best, and the mean of these differences is the document's surprise. Short texts
+vary more, so their surprise is shrunk towards 0.
 
 Texts are read as 32 symbols: a word break, the letters a to z, digits and
 four classes of other bytes. A language therefore has at most 32**4 different
@@ -14,13 +20,13 @@ probabilities and back-off weights.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelcast.llm.texts import map_arrow, pieces, utf8
 
@@ -28,10 +34,14 @@ ORDER = 4
 SYMBOLS = 32
 #: Languages with a model of their own; the largest ones.
 OWN_MODELS = 31
-#: A document is rejected this many interquartile ranges beyond the quartiles of its language's log perplexity.
-BAND_WIDTH = 4.0
-#: The narrowest interquartile range, in bits per character: short or uniform corpora have hardly any spread.
-LEAST_RANGE = 0.05
+#: Bytes of text that are compared with one language.
+SEGMENT = 64
+#: A text of this many segments has its surprise shrunk by the square root of two.
+SHRINKING = 32
+#: A document is rejected this many interquartile ranges beyond the quartiles of its language's surprise.
+BAND_WIDTH = 2.25
+#: The narrowest interquartile range, in bits per character: small or uniform corpora have hardly any spread.
+LEAST_RANGE = 0.03
 #: Documents with fewer words fail, as do those in which repeated three-word windows cover over half the words.
 LEAST_WORDS = 50
 REPEATED_SHARE = 0.5
@@ -62,10 +72,10 @@ def packed_ngrams(text: bytes) -> np.ndarray:
 
 
 class NgramModel:
-    """Sorted n-grams of each order with log2 probabilities, and the back-off weight of each context."""
+    """Sorted n-grams of each order with log2 probabilities, the back-off weight of each context, and the usual bits per symbol."""
 
-    def __init__(self, orders: list[tuple[np.ndarray, np.ndarray]], backoffs: list[tuple[np.ndarray, np.ndarray]]):
-        self.orders, self.backoffs = orders, backoffs
+    def __init__(self, orders: list[tuple[np.ndarray, np.ndarray]], backoffs: list[tuple[np.ndarray, np.ndarray]], usual: float):
+        self.orders, self.backoffs, self.usual = orders, backoffs, usual
 
     @classmethod
     def estimate(cls, counts: np.ndarray) -> NgramModel:
@@ -88,7 +98,9 @@ class NgramModel:
             orders.append((keys.astype(np.int32), np.log2(lower.ravel()[keys]).astype(np.float32)))
             contexts = np.flatnonzero(seen)
             backoffs.append((contexts.astype(np.int32), np.log2(weight.ravel()[contexts]).astype(np.float32)))
-        return cls(orders, backoffs)
+        seen = np.flatnonzero(counts)
+        usual = -float((counts[seen] * orders[-1][1]).sum() / max(1, counts.sum()))
+        return cls(orders, backoffs, usual)
 
     def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
         """log2 of the last symbol's probability after the symbols before it, for packed 4-grams."""
@@ -104,9 +116,10 @@ class NgramModel:
         result[open_rows] -= np.log2(SYMBOLS)
         return result
 
-    def table(self) -> np.ndarray:
-        """The log probabilities of all possible 4-grams."""
-        return self.log_probabilities(np.arange(SYMBOLS**ORDER))
+    @cached_property
+    def surprises(self) -> np.ndarray:
+        """For every possible 4-gram, its bits beyond what is usual."""
+        return -self.log_probabilities(np.arange(SYMBOLS**ORDER)) - np.float32(self.usual)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +129,17 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[at] == wanted, at
 
 
+def surprise(text: bytes, tables: list[np.ndarray]) -> float:
+    """Bits per character beyond what is usual in the best-fitting language of each segment; one table a language."""
+    ngrams = packed_ngrams(text)
+    if not len(ngrams) or not tables:
+        return 0.0
+    n = max(1, len(ngrams) // SEGMENT)
+    edges = np.linspace(0, len(ngrams), n + 1).astype(np.int64)
+    best = np.min([np.add.reduceat(table[ngrams], edges[:-1]) for table in tables], axis=0) / np.diff(edges)
+    return float(best.mean(dtype=np.float64)) * (n / (n + SHRINKING)) ** 0.5
+
+
 def word_statistics(text: bytes) -> tuple[int, int, int, int, int]:
     """The numbers named in COUNTS."""
     tokens = text.split()
@@ -168,45 +192,41 @@ def fit_models(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
         counts[table["ngram"].to_numpy()] = table["n"].to_numpy()
         model = NgramModel.estimate(counts)
         arrays = [x.tobytes() for pair in model.orders + model.backoffs for x in pair]
-        return pa.table({"model": table["model"][:1], "arrays": pa.array([arrays], pa.list_(pa.binary()))})
+        return pa.table({"model": table["model"][:1], "usual": [model.usual], "arrays": pa.array([arrays], pa.list_(pa.binary()))})
 
     counted = map_arrow(docs, [lang, F.col(text_col)], count, "model long, ngram long, n long")
     totals = counted.groupBy("model", "ngram").agg(F.sum("n").alias("n"))
-    fitted = totals.groupBy("model").applyInArrow(estimate, "model long, arrays array<binary>")
+    fitted = totals.groupBy("model").applyInArrow(estimate, "model long, usual double, arrays array<binary>")
     models = {}
     for row in fitted.collect():
         pairs = [
             (np.frombuffer(row["arrays"][i], np.int32), np.frombuffer(row["arrays"][i + 1], np.float32))
             for i in range(0, 4 * ORDER, 2)
         ]
-        models[names[row["model"]]] = NgramModel(pairs[:ORDER], pairs[ORDER:])
+        models[names[row["model"]]] = NgramModel(pairs[:ORDER], pairs[ORDER:], row["usual"])
     return models
 
 
 def text_statistics(
     docs: DataFrame, models: dict[str | None, NgramModel], lang_col: str = "lang", text_col: str = "text", keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The columns of `keep`, the statistics of each text, its model and its bits per character."""
+    """The columns of `keep`, the statistics of each text, its surprise and its language's model."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
     types = [docs.schema[c].dataType for c in keep]
     schema = StructType(
         [StructField(f"c{i}", t) for i, t in enumerate(types)]
         + [StructField(c, LongType()) for c in COUNTS]
-        + [StructField("bits", DoubleType()), StructField("model", docs.schema[lang_col].dataType)]
+        + [StructField("surprise", DoubleType()), StructField("model", StringType())]
     )
 
     def run(batches):
-        tables: dict[str | None, np.ndarray] = {}
+        tables = [model.surprises for model in shared.value.values()]
         for batch in batches:
             for piece in pieces(batch, 1):
-                rows, bits, used = [], [], []
-                for name, text in zip(piece.column(0).to_pylist(), utf8(piece.column(1))):
-                    name = name if name in shared.value else None
-                    if name not in tables and name in shared.value:
-                        tables[name] = shared.value[name].table()
-                    rows.append(word_statistics(text))
-                    bits.append(-float(tables[name][packed_ngrams(text)].mean(dtype=np.float64)) if text and name in tables else 0.0)
-                    used.append(name)
+                texts = utf8(piece.column(1))
+                rows = [word_statistics(text) for text in texts]
+                bits = [surprise(text, tables) for text in texts]
+                used = [name if name in shared.value else None for name in piece.column(0).to_pylist()]
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
                 arrays = [*piece.columns[2:], *columns, pa.array(bits), pa.array(used, pa.string())]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
@@ -220,8 +240,8 @@ def fails_base_rules() -> Column:
 
 
 def perplexity_bands(statistics: DataFrame) -> DataFrame:
-    """Per model, the lowest and highest bits per character that a document may have."""
-    quartiles = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
+    """Per model, the lowest and highest surprise that a document may have."""
+    quartiles = F.percentile_approx("surprise", [0.25, 0.5, 0.75], 10_000)
     measured = statistics.where(~fails_base_rules()).groupBy("model").agg(quartiles.alias("q"))
     spread = F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(LEAST_RANGE)) * BAND_WIDTH
     return measured.select(F.col("model").alias("band"), (F.col("q")[0] - spread).alias("low"), (F.col("q")[2] + spread).alias("high"))
@@ -229,7 +249,7 @@ def perplexity_bands(statistics: DataFrame) -> DataFrame:
 
 def _judged(statistics: DataFrame) -> DataFrame:
     bands = F.broadcast(perplexity_bands(statistics))  # a row per model
-    inside = F.coalesce(F.col("bits").between(F.col("low"), F.col("high")), F.lit(False))
+    inside = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(False))
     return (
         statistics.join(bands, F.col("model").eqNullSafe(F.col("band")), "left")
         .withColumn("base_failed", fails_base_rules())
@@ -244,7 +264,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "l
     """
     models = fit_models(docs, lang_col, text_col)
     statistics = text_statistics(docs, models, lang_col, text_col, (id_col,)).checkpoint()
-    return _judged(statistics).select(F.col("c0").alias("doc_id"), *COUNTS, "base_failed", "kept", F.col("bits").alias("bits_per_char"))
+    return _judged(statistics).select(F.col("c0").alias("doc_id"), *COUNTS, "base_failed", "kept", "surprise")
 
 
 def drop_low_quality(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
@@ -254,5 +274,5 @@ def drop_low_quality(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     judged = text_statistics(docs, models, lang_col, text_col, tuple(docs.columns))
     limits = F.lit(False)
     for name, (low, high) in bands.items():
-        limits = F.when(F.col("model").eqNullSafe(F.lit(name)), F.col("bits").between(low, high)).otherwise(limits)
+        limits = F.when(F.col("model").eqNullSafe(F.lit(name)), F.col("surprise").between(low, high)).otherwise(limits)
     return judged.where(~fails_base_rules() & limits).select(*[f"c{i}" for i in range(len(docs.columns))]).toDF(*docs.columns)
