@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality, token_counts, transcripts
+from panelcast.llm import exact_dedup, language_id, language_model, mixing, near_dedup, packing, quality, token_counts, transcripts
 from panelcast.llm.texts import fold, read_table, tokenizer_dir
 
 
@@ -23,6 +23,11 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), f"{tokenizer_dir()}/byte_bpe_50k.json")
 
 
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a language model that learned from six sevenths of them."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), fold(F.col("doc_id"), 7) == 2)
+
+
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turn of every conversation with its recovered role, in canonical form."""
     turns = read_table(spark, data_dir, "conversations")
