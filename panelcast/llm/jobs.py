@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, language_id, language_model, mixing, near_dedup, packing, quality, token_counts, transcripts
+from panelcast.llm import exact_dedup, language_id, language_model, mixing, near_dedup, packing, quality, substring_dedup, token_counts, transcripts
 from panelcast.llm.texts import fold, read_table, tokenizer_dir
 
 
@@ -57,3 +57,12 @@ def mix_equally(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_dedup.near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, what is left without passages of 100 bytes that occur earlier."""
+    cut = substring_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
