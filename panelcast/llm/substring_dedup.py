@@ -15,7 +15,7 @@ Finding such strings over a whole corpus takes four steps.
    their Burrows-Wheeler transforms. Shards of them are sorted on their own.
    The transforms are merged by refining the interleaving of the shards: reading
    it in order and dealing the rows out by the symbols before them sorts it by
-   two more symbols. Rows that are never parted have a common prefix, and the
+   a few more symbols. Rows that are never parted have a common prefix, and the
    intervals of rows with `length` symbols in common are the repeated strings.
 """
 
@@ -34,9 +34,14 @@ from panelcast.llm.texts import pieces, utf8
 PART = 16
 #: Runs have fewer starts than this; a longer one is cut.
 MOST_STARTS = 1 << 20
-#: Bytes of cut-outs that are merged at once, and of one shard.
-MERGE_BYTES = 3_000_000
-SHARD_BYTES = 50_000
+#: Bytes of cut-outs that a task holds, of those that are merged at once, and of one shard.
+HELD_BYTES = 3_000_000
+MERGE_BYTES = 60_000
+SHARD_BYTES = 8_000
+#: Symbols by which a merge step sorts.
+STEP = 20
+#: Stands for a null id.
+NO_ID = -(1 << 63)
 #: Cut-outs that a task remembers having sent.
 REMEMBERED = 300_000
 
@@ -111,16 +116,22 @@ def merge_transforms(strings: list[bytes], length: int) -> tuple[np.ndarray, np.
     suffixes = np.concatenate(order)
     row = np.empty(len(text), np.int32)
     row[suffixes] = np.arange(len(text), dtype=np.int32)
-    # For each row, the two symbols before its suffix, and the row of the suffix that begins with them.
+    # For each row, the symbols before its suffix, and the row of the suffix that begins with them.
     back = np.arange(-1, len(text) - 1)
     back[np.concatenate([[0], ends[:-1]])] = ends - 1
-    back_two = back[back]
-    pairs = np.unique(text[back_two].astype(np.int64) * 257 + text[back], return_inverse=True)[1]
-    before = pairs.astype(np.uint16 if pairs.max() < 1 << 16 else np.uint32)[suffixes]
-    moved = row[back_two[suffixes]]
+    codes, moved = text, back
+    for more in f"{STEP:b}"[1:]:
+        codes = np.unique(codes[moved].astype(np.int64) << 32 | codes, return_inverse=True)[1]
+        moved = moved[moved]
+        if more == "1":
+            codes = np.unique(text[moved].astype(np.int64) << 32 | codes, return_inverse=True)[1]
+            moved = back[moved]
+    # codes[p] now stands for the STEP symbols that end at p, moved[p] for the place STEP before p.
+    before = codes.astype(np.uint16 if codes.max() < 1 << 16 else np.uint32)[back[suffixes]]
+    moved = row[moved[suffixes]]
     merged = np.arange(len(text), dtype=np.int32)
     interval = np.zeros(len(text), np.int32)
-    for _ in range(length // 2):
+    for _ in range(length // STEP):
         symbols = before[merged]
         dealt = np.argsort(symbols, kind="stable")
         symbols, interval = symbols[dealt], interval[dealt]
@@ -136,13 +147,6 @@ def merge_transforms(strings: list[bytes], length: int) -> tuple[np.ndarray, np.
     return owner[shared], offset[shared], interval[shared]
 
 
-def _ranges(starts: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Sorted starts as (first, number) of unbroken runs."""
-    cuts = np.flatnonzero(np.diff(starts) != 1) + 1
-    for part in np.split(starts, cuts):
-        yield int(part[0]), len(part)
-
-
 def compare(rows: list[tuple[int, bytes, int, int, int]], length: int) -> Iterator[tuple[int, int, int]]:
     """Repeated starts (text, first start, starts) among cut-outs (key, string, document, text, first start) with whole keys."""
     by_key: dict[int, dict[bytes, tuple[int, int, int]]] = {}
@@ -153,28 +157,38 @@ def compare(rows: list[tuple[int, bytes, int, int, int]], length: int) -> Iterat
             later = max(place, earliest)
             own[string] = min(place, earliest)
             yield later[1], later[2], len(string) - length + 1
-    strings, places = [], []
+    strings, places, size = [], [], 0
     for own in by_key.values():
         for string, place in own.items():
             last = len(string) - length
             if len(own) > 1 or last > length - PART or string.find(string[last : last + PART]) < last:
                 strings.append(string)
                 places.append(place)
-    if not strings:
-        return
+                size += len(string) + 1
+        if size > MERGE_BYTES:
+            yield from _later_starts(strings, places, length)
+            strings, places, size = [], [], 0
+    if strings:
+        yield from _later_starts(strings, places, length)
+
+
+def _later_starts(strings: list[bytes], places: list[tuple[int, int, int]], length: int) -> Iterator[tuple[int, int, int]]:
+    """Of the starts in each repeated interval, all but the earliest."""
     owner, offset, interval = merge_transforms(strings, length)
     if not len(owner):
         return
     document, text, first = (np.array(x, np.int64)[owner] for x in zip(*places))
     start = first + offset
     order = np.lexsort((start, text, document, interval))
-    repeats = np.flatnonzero(interval[order][1:] == interval[order][:-1]) + 1
-    text, start = text[order][repeats], start[order][repeats]
-    order = np.lexsort((start, text))
-    text, start = text[order], start[order]
-    for part in np.split(np.arange(len(text)), np.flatnonzero(np.diff(text)) + 1):
-        for run in _ranges(np.unique(start[part])):
-            yield int(text[part[0]]), *run
+    text, start, interval = text[order], start[order], interval[order]
+    repeats = np.flatnonzero(interval[1:] == interval[:-1]) + 1
+    order = np.lexsort((start[repeats], text[repeats]))
+    text, start = text[repeats][order], start[repeats][order]
+    new = np.flatnonzero((np.diff(text, prepend=text[:1]) != 0) | (np.diff(start, prepend=start[:1] - 1) > 1))
+    cuts = np.append(new if len(new) and new[0] == 0 else np.insert(new, 0, 0), len(text))
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        if b > a:
+            yield int(text[a]), int(start[a]), int(start[b - 1] - start[a]) + 1
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -285,7 +299,7 @@ def _repeated_starts(cut_outs: DataFrame, length: int) -> DataFrame:
                 if string is None:
                     found.append((text_id, first, starts))
                     continue
-                if size > MERGE_BYTES and bucket != last:
+                if size > HELD_BYTES and bucket != last:
                     found.extend(compare(held, length))
                     held, size = [], 0
                 held.append((bucket, string, doc_id, text_id, first))
@@ -302,17 +316,17 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text
     "Earlier" means a smaller id, or a smaller start in one document; a null id
     comes first, and rows with one id are ordered by a hash of their texts. Rows
     that share both id and text count as one document and get the same result. A
-    null text counts as empty. `length` is even, and twice the hashed part or more.
+    null text counts as empty. `length` is a multiple of STEP, and at least twice PART.
     """
-    if length % 2 or length < 2 * PART:
-        raise ValueError(f"length must be even and at least {2 * PART}")
+    if length % STEP or length < 2 * PART:
+        raise ValueError(f"length must be a multiple of {STEP} and at least {2 * PART}")
     doc_id, text = F.col(id_col).cast("long"), F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(doc_id.alias("id"), text.alias("text")).select(
-        F.xxhash64("id", "text").alias("text_id"), F.coalesce("id", F.lit(-(1 << 63))).alias("doc_id"), "text", F.col("id").isNull().alias("no_id")
+        F.xxhash64("id", "text").alias("text_id"), F.coalesce("id", F.lit(NO_ID)).alias("doc_id"), "text"
     )
     found = _repeated_starts(_cut_out(texts, _find_runs(texts, length), length), length)
     lists = found.groupBy("text_id").agg(F.collect_list(F.struct("first", "starts")).alias("ranges"))
-    joined = texts.join(lists.hint("shuffle_hash"), "text_id", "left").select("doc_id", "no_id", "text", "ranges")
+    joined = texts.join(lists.hint("shuffle_hash"), "text_id", "left").select("text_id", "doc_id", "text", "ranges")
 
     def remove(batches):
         for batch in batches:
@@ -330,7 +344,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text
                     kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                     spans.append([{"start": a, "end": b} for a, b in own])
                     sizes.append(len(text))
-                ids = [None if none else i for i, none in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist())]
+                ids = [None if i == NO_ID else i for i in piece.column(1).to_pylist()]
                 span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
