@@ -32,8 +32,6 @@ from panelcast.llm.texts import pieces, utf8
 
 #: Bytes of the parts that are hashed.
 PART = 16
-#: Runs have fewer starts than this; a longer one is cut.
-MOST_STARTS = 1 << 20
 #: Bytes of cut-outs that a task holds, of those that are merged at once, and of one shard.
 HELD_BYTES = 3_000_000
 MERGE_BYTES = 60_000
@@ -88,12 +86,6 @@ def runs_of_starts(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     )
     for at in tested[same]:
         again[max(0, np.searchsorted(first, at - width, side="right") - 1) : np.searchsorted(first, at, side="right")] = True
-    if (starts >= MOST_STARTS).any():
-        parts = -(-starts // (MOST_STARTS - 1))
-        owner = np.repeat(np.arange(len(first)), parts)
-        step = (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * (MOST_STARTS - 1)
-        starts = np.minimum(MOST_STARTS - 1, starts[owner] - step)
-        first, again = first[owner] + step, again[owner]
     return first, starts, smallest[first], again
 
 
@@ -191,34 +183,28 @@ def _later_starts(strings: list[bytes], places: list[tuple[int, int, int]], leng
             yield int(text[a]), int(start[a]), int(start[b - 1] - start[a]) + 1
 
 
-def _signed(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values, np.uint64).view(np.int64)
-
-
 def _find_runs(texts: DataFrame, length: int) -> DataFrame:
-    """Runs whose key is found more than once: text_id, place (first start and starts in one number), key."""
+    """Runs whose key is found more than once, by their number in the text: text_id, run."""
+    names = ["key", "text_id", "mark"]
 
     def run(batches):
         held: list[tuple[np.ndarray, ...]] = []
 
         def combined():
-            """Of rows with one key only the first need meet those of other tasks; the rest are dealt out evenly."""
-            text_id, place, key, again = (np.concatenate(x) for x in zip(*held))
+            """Of runs with one key only the first must meet those of other tasks; the rest are marked and dealt out evenly."""
+            text_id, number, key, again = (np.concatenate(x) for x in zip(*held))
             _, first, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            again = again | (count[which] > 1)
-            bucket = np.where(first[which] == np.arange(len(key)), _signed(key), _signed(key) ^ text_id ^ place)
+            later = first[which] != np.arange(len(key))
+            mark = number << 2 | later.astype(np.int64) << 1 | (again | (count[which] > 1))
+            columns = key.view(np.int64), text_id, mark
             for at in range(0, len(key), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket[part]), pa.array(text_id[part]), pa.array(place[part] << 1 | again[part]), pa.array(_signed(key[part]))],
-                    names=["bucket", "text_id", "place", "key"],
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], names=names)
 
         for batch in batches:
             for piece in pieces(batch, 1):
                 for text_id, text in zip(piece.column(0).to_pylist(), utf8(piece.column(1))):
-                    first, starts, key, again = runs_of_starts(np.frombuffer(text, np.uint8), length)
-                    held.append((np.full(len(first), text_id, np.int64), first << 20 | starts, key, again))
+                    first, _, key, again = runs_of_starts(np.frombuffer(text, np.uint8), length)
+                    held.append((np.full(len(first), text_id, np.int64), np.arange(len(first)), key, again))
                 if sum(len(x[0]) for x in held) > 300_000:
                     yield from combined()
                     held.clear()
@@ -232,23 +218,23 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
             columns = [c.to_numpy() for c in batch.columns]
             if held:
                 columns = [np.concatenate(pair) for pair in zip(held, columns)]
-            bucket = columns[0]
-            same = bucket[1:] == bucket[:-1]
-            kept = (columns[2] & 1 == 1) | np.append(same, False) | np.insert(same, 0, bucket[0] == before if before is not None else False)
-            if len(bucket) > 1:
-                before = bucket[-2]
+            key = columns[0]
+            same = key[1:] == key[:-1]
+            kept = (columns[2] & 1 == 1) | np.append(same, False) | np.insert(same, 0, key[0] == before if before is not None else False)
+            if len(key) > 1:
+                before = key[-2]
             held = [c[-1:] for c in columns]
             yield rows(columns, kept[:-1])
         if held:
             yield rows(held, (held[2] & 1 == 1) | (held[0] == before if before is not None else False))
 
     def rows(columns, kept):
-        _, text_id, place, key = (c[: len(kept)][kept] for c in columns)
-        return pa.RecordBatch.from_arrays([pa.array(text_id), pa.array(place >> 1), pa.array(key)], names=["text_id", "place", "key"])
+        _, text_id, mark = (c[: len(kept)][kept] for c in columns)
+        return pa.RecordBatch.from_arrays([pa.array(text_id), pa.array(mark >> 2)], names=["text_id", "run"])
 
-    schema = "bucket long, text_id long, place long, key long"
-    found = texts.select("text_id", "text").mapInArrow(run, schema)
-    return found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "text_id long, place long, key long")
+    found = texts.select("text_id", "text").mapInArrow(run, "key long, text_id long, mark long")
+    place = F.when(F.col("mark").bitwiseAND(2) == 2, F.xxhash64("text_id", "mark")).otherwise(F.col("key"))
+    return found.repartition(place).sortWithinPartitions("key").mapInArrow(repeated, "text_id long, run long")
 
 
 def _cut_out(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
@@ -259,27 +245,27 @@ def _cut_out(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         sent: dict[bytes, tuple[int, int, int]] = {}
         for batch in batches:
             for piece in pieces(batch, 2):
-                lists = piece.column(3)
-                place, key = (c.to_numpy() for c in lists.flatten().flatten())
-                at, out = 0, []
-                counts = lists.value_lengths().to_pylist()
-                for text_id, doc_id, text, n in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), utf8(piece.column(2)), counts):
-                    for where, bucket in zip(place[at : at + n].tolist(), key[at : at + n].tolist()):
-                        first, starts = where >> 20, where & (MOST_STARTS - 1)
+                out = []
+                for text_id, doc_id, text, runs in zip(
+                    piece.column(0).to_pylist(), piece.column(1).to_pylist(), utf8(piece.column(2)), piece.column(3)
+                ):
+                    chosen = np.sort(runs.values.to_numpy())
+                    all_first, all_starts, all_keys, _ = runs_of_starts(np.frombuffer(text, np.uint8), length)
+                    columns = all_first[chosen].tolist(), all_starts[chosen].tolist(), all_keys[chosen].view(np.int64).tolist()
+                    for first, starts, bucket in zip(*columns):
                         string, own = text[first : first + starts + length - 1], (doc_id, text_id, first)
                         if sent.setdefault(string, own) < own:
                             out.append((text_id ^ first, None, doc_id, text_id, first, starts))
                         else:
                             sent[string] = own
                             out.append((bucket, string, doc_id, text_id, first, starts))
-                    at += n
                 if len(sent) > REMEMBERED:
                     sent.clear()
                 columns = list(zip(*out)) or [()] * len(names)
                 types = [pa.binary() if name == "string" else pa.int64() for name in names]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    lists = runs.groupBy("text_id").agg(F.collect_list(F.struct("place", "key")).alias("runs"))
+    lists = runs.groupBy("text_id").agg(F.collect_list("run").alias("runs"))
     joined = texts.join(lists.hint("shuffle_hash"), "text_id").select("text_id", "doc_id", "text", "runs")
     return joined.mapInArrow(cut, "bucket long, string binary, doc_id long, text_id long, first long, starts long")
 
