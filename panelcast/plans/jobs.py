@@ -173,6 +173,8 @@ def build_training_table(
     counts = stored_town_counts(inp)
     info = stored_product_info(inp)
     params = {"weeks": list(weeks), "lag_start": lag_start, "log_mode": log_mode}
+    if inp.known_until is not None:
+        params["known_until"] = inp.known_until
     key = fingerprint(spark, inp.paths("demand_history", "depot_towns", "product_catalog"), params)
     store = Store(spark)
 

@@ -11,7 +11,7 @@ reads a stored table instead of re-running the week-10 model.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,11 +167,10 @@ def fit_per_cluster(
     for c in range(k):
         rows = training_rows(clustered.filter(F.col("cluster") == c), stats)
         n = rows.count()
-        try:
+        if n:
             key = _model_key(inp, params, f"cluster={c}", weeks)
             model, report = stored_tree_model(inp.spark, rows, key, params)
-        except ValueError:
-            # Too few rows for a split of their own: the segment is served by the global model.
+        else:
             model, report, _ = global_model(inp, params, weeks)
         out[c] = (model, report, n)
     return out
@@ -323,12 +322,12 @@ def backtest_cluster_forecast(spark: SparkSession, data_dir: str, target_week: i
     Scaling, PCA, segments and per-segment models are fitted on the
     training rows of the two weeks before ``target_week`` only; every row of
     the target week is then built into a feature row the way training rows
-    are (lags and priors from earlier weeks), assigned to its segment and
+    are (lags and priors, prices and town counts from earlier weeks), assigned to its segment and
     scored by that segment's model. One row: rows scored, the forecast's
     RMSLE, and the RMSLE of the best constant forecast, exp(mean ln(1 +
     demand)) - 1, whose error is the population deviation of ln(1 + demand).
     """
-    inp = load_inputs(spark, data_dir)
+    inp = replace(load_inputs(spark, data_dir), known_until=target_week - 1)
     weeks = (target_week - 2, target_week - 1)
     seg, stats, fitted = cluster_models(inp, weeks=weeks)
     actual = jobs.build_training_table(inp, (target_week,)).filter(F.col(S.target).isNotNull())
@@ -377,19 +376,20 @@ def per_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(S.row_id, "train_week", S.target)
 
 
-def blend(a: DataFrame, b: DataFrame, weight: float = 0.5) -> DataFrame:
-    """weight * a + (1 - weight) * b, matched by id; fails on a missing or repeated id."""
+def blend(a: DataFrame, b: DataFrame, requests: DataFrame, weight: float = 0.5) -> DataFrame:
+    """weight * a + (1 - weight) * b, matched by id; fails unless both hold every request's id once and no other."""
+    sides = [df.select(S.row_id, F.lit(side).alias("side")) for side, df in enumerate((a, b, requests))]
+    counts = [F.count_if(F.col("side") == side) for side in range(3)]
     checks = (
-        a.select(S.row_id, F.lit(1).alias("_a"))
-        .join(b.select(S.row_id, F.lit(1).alias("_b")), S.row_id, "full_outer")
+        sides[0].union(sides[1]).union(sides[2])
         .groupBy(S.row_id)
-        .agg(F.count("_a").alias("na"), F.count("_b").alias("nb"))
-        .filter((F.col("na") != 1) | (F.col("nb") != 1))
+        .agg(F.array(*counts).alias("counts"))
+        .filter(F.exists("counts", lambda n: n != 1))
         .limit(5)
         .collect()
     )
     if checks:
-        raise ValueError(f"forecasts do not match one-to-one by id, e.g. {[r[S.row_id] for r in checks]}")
+        raise ValueError(f"forecasts and requests do not match one-to-one by id, e.g. {[r[S.row_id] for r in checks]}")
     return a.select(S.row_id, F.col(S.target).alias("_a")).join(
         b.select(S.row_id, F.col(S.target).alias("_b")), S.row_id
     ).select(S.row_id, (F.lit(weight) * F.col("_a") + F.lit(1 - weight) * F.col("_b")).alias(S.target))
@@ -400,4 +400,4 @@ def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     trees = _write_forecast(inp, "cluster_forecast", cluster_forecast_table(inp), {"m": "cluster"})
     online = jobs.ftrl_forecast(spark, data_dir)
-    return _write_forecast(inp, "ensemble_forecast", blend(trees, online), {"m": "ensemble"})
+    return _write_forecast(inp, "ensemble_forecast", blend(trees, online, inp.requests), {"m": "ensemble"})

@@ -32,24 +32,19 @@ LATE_CUTOFF = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
 
 def week_checksums(table: DataFrame, period: str = S.period) -> dict[int, tuple[int, str]]:
-    """Per week: row count and the sum of row hashes (doubles rounded to 9 places).
+    """Per week: row count and the sum of row hashes.
 
     The sum is order-free, so equal multisets of rows give equal checksums
     however the rows are partitioned.
     """
-    cols = []
-    for f in table.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.round(c, 9)
-        cols.append(c)
-    h = F.xxhash64(*cols).cast(T.DecimalType(38, 0))
+    h = F.xxhash64(*sorted(table.columns)).cast(T.DecimalType(38, 0))
     rows = table.groupBy(period).agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).collect()
     return {int(r[period]): (int(r["n"]), str(r["h"])) for r in rows}
 
 
 def rewrite_changed_weeks(new: DataFrame, table_path: str, spark: SparkSession) -> list[int]:
     """Overwrite the week partitions of ``table_path`` whose rows differ from ``new``."""
+    new = new.checkpoint()  # built once, for the comparison and the rewrite
     old = week_checksums(spark.read.parquet(table_path)) if path_exists(spark, table_path) else {}
     fresh = week_checksums(new)
     changed = sorted(w for w in set(old) | set(fresh) if old.get(w) != fresh.get(w))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators import attributes
 from panelcast.sources import tables as src
@@ -21,6 +22,13 @@ class Inputs:
     requests: DataFrame
     catalog: DataFrame
     depots: DataFrame
+    known_until: int | None = None  # last week that prices and town counts may use
+
+    def known_history(self) -> tuple[DataFrame, str]:
+        """The history that prices and town counts are taken from, and a tag that names the cut."""
+        if self.known_until is None:
+            return self.history, ""
+        return self.history.filter(F.col("week") <= self.known_until), f"until{self.known_until}"
 
     def paths(self, *names: str) -> list[str]:
         return src.input_paths(self.data_dir, *names)
@@ -37,9 +45,9 @@ def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     )
 
 
-def stored_product_info(inp: Inputs, history: DataFrame | None = None, tag: str = "") -> DataFrame:
+def stored_product_info(inp: Inputs) -> DataFrame:
     """Product info from the catalog and the history, reused when stored for the same inputs."""
-    hist = history if history is not None else inp.history
+    hist, tag = inp.known_history()
     return materialize_if_absent(
         inp.spark,
         "product_info",
@@ -49,9 +57,9 @@ def stored_product_info(inp: Inputs, history: DataFrame | None = None, tag: str
     )
 
 
-def stored_town_counts(inp: Inputs, history: DataFrame | None = None, tag: str = "") -> DataFrame:
+def stored_town_counts(inp: Inputs) -> DataFrame:
     """Town counts fanned out to depots, reused when stored for the same inputs."""
-    hist = history if history is not None else inp.history
+    hist, tag = inp.known_history()
     return materialize_if_absent(
         inp.spark,
         "town_client_counts",

@@ -72,3 +72,13 @@ def same_rows(a: list[tuple], b: list[tuple]) -> bool:
 def diff(a: list[tuple], b: list[tuple], limit: int = 3) -> str:
     bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)][:limit]
     return f"rows {len(a)} vs {len(b)}; first differing pairs: {bad}"
+
+
+def duck_for(data_dir: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("demand_history", "forecast_requests", "product_catalog", "depot_towns"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    return con

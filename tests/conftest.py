@@ -50,13 +50,3 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_root()}/odd"
-
-
-def duck_for(data_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in ("demand_history", "forecast_requests", "product_catalog", "depot_towns"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con

@@ -144,14 +144,16 @@ def test_numbers(spark):
     assert z == pytest.approx([-1.224745, 0.0, 1.224745], abs=1e-6)
     a = spark.createDataFrame([(1, 2.0), (2, 4.0)], "id long, demand double")
     b = spark.createDataFrame([(2, 8.0), (1, 0.0)], "id long, demand double")
-    assert {r["id"]: r["demand"] for r in blend(a, b).collect()} == {1: 1.0, 2: 6.0}
+    assert {r["id"]: r["demand"] for r in blend(a, b, a).collect()} == {1: 1.0, 2: 6.0}
 
 
 def test_blend_rejects_missing_ids(spark):
     a = spark.createDataFrame([(1, 2.0), (2, 4.0)], "id long, demand double")
     b = spark.createDataFrame([(1, 0.0)], "id long, demand double")
     with pytest.raises(ValueError):
-        blend(a, b)
+        blend(a, b, a)
+    with pytest.raises(ValueError):
+        blend(b, b, a)  # missing from both forecasts
 
 
 def test_ftrl_single_row_updates(spark):

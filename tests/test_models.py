@@ -13,9 +13,9 @@ import math
 import numpy as np
 import pytest
 import xxhash
+from compare import duck_for
 from pyspark.sql import functions as F
 
-from conftest import duck_for
 from panelcast.operators import ftrl, hashing
 from panelcast.plans import jobs, models
 from panelcast.plans.reference_sql import REFERENCE_SQL

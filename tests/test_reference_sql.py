@@ -7,8 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import diff, duck_rows, same_rows, spark_rows
-from conftest import duck_for
+from compare import diff, duck_for, duck_rows, same_rows, spark_rows
 from panelcast.plans import jobs, refresh
 from panelcast.plans.reference_sql import REFERENCE_SQL
 
