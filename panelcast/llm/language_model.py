@@ -38,6 +38,7 @@ OWN_WORDS = SYMBOLS - CLASSES - 1
 #: Frequent words whose counts every task holds: 20 bytes each.
 SHARED_WORDS = 250_000
 VECTOR = 16
+#: Noise words that a batch of words is told apart from.
 NOISE = 64
 BATCH = 1024
 ROUNDS = 2
@@ -123,6 +124,14 @@ def symbol_stream(codes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0, 0], codes & 1023, [0]])
 
 
+def _groups(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts equal symbols together, the symbols in it, and where each begins."""
+    order = np.argsort(symbols.astype(np.uint16), kind="stable")
+    ordered = symbols[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return order, ordered[starts], starts
+
+
 class BilinearModel:
     """Vectors of target symbols and of symbols one and two places back, and a bias."""
 
@@ -153,26 +162,33 @@ class BilinearModel:
     def learn(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> None:
         """One step of noise-contrastive estimation; all words of the batch share its noise words."""
         noise = np.minimum(np.searchsorted(self.sums, self.random.random(NOISE)), SYMBOLS - 1)
-        context = self.one_back[one] + self.two_back[two]
-        true = (context * self.target[word]).sum(axis=1) + self.bias[word] - self.log_noise[word] - np.log(NOISE)
-        false = context @ self.target[noise].T + (self.bias - self.log_noise)[noise] - np.float32(np.log(NOISE))
-        push = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        pull = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        back = push[:, None] * self.target[word] + pull @ self.target[noise]
+        context = self.one_back.take(one, 0) + self.two_back.take(two, 0)
+        targets, noise_targets = self.target.take(word, 0), self.target[noise]
+        offset = self.bias - self.log_noise - np.float32(np.log(NOISE))
+        true = np.einsum("ij,ij->i", context, targets) + offset[word]
+        false = context @ noise_targets.T + offset[noise]
+        push = 1 / (1 + np.exp(np.minimum(true, 30)))
+        pull = np.maximum(false, -30, out=false)
+        np.negative(pull, out=pull)
+        np.exp(pull, out=pull)
+        pull += 1
+        np.divide(np.float32(-1), pull, out=pull)
+        back = push[:, None] * targets + pull @ noise_targets
         rows = np.concatenate([word, noise])
+        order, used, starts = _groups(rows)
         steps = np.concatenate([push[:, None] * context, pull.T @ context])
-        self._move(0, self.target, rows, steps)
-        self._move(1, self.one_back, one, back)
-        self._move(2, self.two_back, two, back)
-        self._move(3, self.bias[:, None], rows, np.concatenate([push, pull.sum(axis=0)])[:, None])
-
-    def _move(self, k: int, values: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+        self._move(0, self.target, used, np.add.reduceat(steps.take(order, 0), starts), len(rows))
+        steps = np.concatenate([push, pull.sum(axis=0)])[:, None]
+        self._move(3, self.bias[:, None], used, np.add.reduceat(steps.take(order, 0), starts), len(rows))
+        for k, vectors, symbols in ((1, self.one_back, one), (2, self.two_back, two)):
+            order, used, starts = _groups(symbols)
+            self._move(k, vectors, used, np.add.reduceat(back.take(order, 0), starts), len(symbols))
+
+    def _move(self, k: int, values: np.ndarray, used: np.ndarray, sums: np.ndarray, n: int) -> None:
         """Adagrad with one rate for each symbol."""
-        order = np.argsort(rows, kind="stable")
-        used, starts = np.unique(rows[order], return_index=True)
-        change = np.add.reduceat(steps[order], starts) / len(rows) ** 0.5
-        self.squares[k][used] += (change**2).mean(axis=1)
-        values[used] += RATE * change / np.sqrt(self.squares[k][used])[:, None]
+        change = sums / np.float32(n**0.5)
+        self.squares[k][used] += np.einsum("ij,ij->i", change, change) / np.float32(change.shape[1])
+        values[used] += np.float32(RATE) * change / np.sqrt(self.squares[k][used])[:, None]
 
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,6 +228,14 @@ def fit_model(texts: DataFrame, table: WordTable, rounds: int = ROUNDS, seed: in
     model = BilinearModel(table.class_totals, seed)
     context = texts.sparkSession.sparkContext
     words = context.broadcast(table)
+
+    def encode(batches):
+        for batch in batches:
+            for piece in pieces(batch, 0):
+                streams = [symbol_stream(c) for c in words.value.encode(utf8(piece.column(0)))[1]]
+                yield pa.RecordBatch.from_arrays([pa.array([s.astype("<u2").tobytes() for s in streams], pa.binary())], names=["symbols"])
+
+    streams = map_arrow(texts, [F.col(texts.columns[0])], encode, "symbols binary").checkpoint()
     for turn in range(rounds):
         shared = context.broadcast(model)
 
@@ -221,9 +245,7 @@ def fit_model(texts: DataFrame, table: WordTable, rounds: int = ROUNDS, seed: in
             seen = 0
             for batch in batches:
                 for piece in pieces(batch, 0):
-                    streams = [symbol_stream(c) for c in words.value.encode(utf8(piece.column(0)))[1]]
-                    if not streams:
-                        continue
+                    streams = [np.frombuffer(s, "<u2").astype(np.int64) for s in piece.column(0).to_pylist()]
                     two, one, word = (np.concatenate([s[i : len(s) - 2 + i] for s in streams]) for i in range(3))
                     order = own.random.permutation(len(word))
                     for at in range(0, len(order), BATCH):
@@ -235,7 +257,7 @@ def fit_model(texts: DataFrame, table: WordTable, rounds: int = ROUNDS, seed: in
                 columns = [pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), float(seen)))]
                 yield pa.RecordBatch.from_arrays(columns, names=["place", "value", "weight"])
 
-        trained = map_arrow(texts, [F.col(texts.columns[0])], run, "place long, value double, weight double")
+        trained = streams.mapInArrow(run, "place long, value double, weight double")
         mean = trained.groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow()
         if mean.num_rows:
             values = np.empty(mean.num_rows)
