@@ -23,22 +23,23 @@ from panelcast.functions.numeric import unit_price
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
+def _means(spec: PanelSpec, demand: str, units: str) -> list[Column]:
+    return [F.avg(F.col(c).cast("double")).alias(name) for c, name in ((spec.target, demand), (spec.units, units))]
+
+
+def _reach(spec: PanelSpec) -> list[Column]:
+    counted = {"depot_count": spec.depot, "channel_count": spec.channel, "route_count": spec.route, "client_count": spec.client}
+    return [F.count_distinct(c).alias(name) for name, c in counted.items()]
+
+
 def product_means(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Mean demand (non-null values) and mean units sold per product."""
-    return history.groupBy(spec.product).agg(
-        F.avg(F.col(spec.target).cast("double")).alias("mean_demand"),
-        F.avg(F.col(spec.units).cast("double")).alias("mean_units_sold"),
-    )
+    return history.groupBy(spec.product).agg(*_means(spec, "mean_demand", "mean_units_sold"))
 
 
 def product_reach(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Exact distinct depots, channels, routes and clients per product."""
-    return history.groupBy(spec.product).agg(
-        F.count_distinct(spec.depot).alias("depot_count"),
-        F.count_distinct(spec.channel).alias("channel_count"),
-        F.count_distinct(spec.route).alias("route_count"),
-        F.count_distinct(spec.client).alias("client_count"),
-    )
+    return history.groupBy(spec.product).agg(*_reach(spec))
 
 
 def approx_product_reach(history: DataFrame, rsd: float = 0.01, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -90,12 +91,15 @@ def _order_key(spec: PanelSpec) -> Column:
     )
 
 
-def series_profile(
-    history: DataFrame, target_week: int = 9, span: int = 4, min_obs: int = 3, spec: PanelSpec = DEFAULT_SPEC
+def series_profiles(
+    history: DataFrame, target_weeks: list[int] | tuple = (9,), span: int = 4, min_obs: int = 3, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Statistics, trend and price of every supported series, one row each.
+    """Statistics, trend and price of every series supported in a target week, one row each.
 
-    Columns: min/max/mean/std (population) of demand before the last
+    An observation counts in every target week whose window holds it, so all
+    target weeks are built in one pass.
+
+    Columns: the target week and the keys; min/max/mean/std (population) of demand before the last
     observation; last_week (second-to-last value); target (last value);
     trend = target / first - 1 (null when the first is 0); price, the mean
     unit price before the last observation, null when any of those prices is
@@ -110,10 +114,13 @@ def series_profile(
     values equal to the target; the deviation merges the two parts with the
     pairwise (Chan) update. Both aggregates combine partial results per task.
     """
+    period = F.col(spec.period)
+    near = F.filter(F.array(*map(F.lit, target_weeks)), lambda t: period.between(t - span, t))
+    keys = ["_target_week", *spec.keys]
     obs = (
-        _series_window_rows(history, target_week, span, spec)
-        .filter(F.col(spec.target).isNotNull())
+        history.filter(period.between(min(target_weeks) - span, max(target_weeks)) & F.col(spec.target).isNotNull())
         .select(
+            F.explode(near).alias("_target_week"),
             *spec.keys,
             _order_key(spec).alias("_o"),
             F.col(spec.target).cast("double").alias("_d"),
@@ -121,15 +128,15 @@ def series_profile(
         )
     )
     ends = (
-        obs.groupBy(*spec.keys)
+        obs.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.max("_o").alias("_last"), F.min("_o").alias("_first"))
         .filter(F.col("_n") >= min_obs)
     )
-    marked = obs.join(ends, spec.keys).withColumn("_is_last", F.col("_o") == F.col("_last"))
+    marked = obs.join(ends, keys).withColumn("_is_last", F.col("_o") == F.col("_last"))
     other = ~F.col("_is_last")
     d_other = F.when(other, F.col("_d"))
     p_other = F.when(other, F.col("_price"))
-    agg = marked.groupBy(*spec.keys).agg(
+    agg = marked.groupBy(*keys).agg(
         F.first("_n").alias("_n"),
         F.first("_last").alias("_last"),
         F.first("_first").alias("_first"),
@@ -159,6 +166,7 @@ def series_profile(
     price_sum = F.coalesce(F.col("_psum1"), F.lit(0.0)) + F.when(with_copies, extra * last_price).otherwise(0.0)
     first = F.col("_first.d")
     return agg.select(
+        F.col("_target_week").cast("int").alias(spec.period),
         *spec.keys,
         F.when(with_copies, F.least(F.col("_min1"), target)).otherwise(F.col("_min1")).alias("min_demand"),
         F.when(with_copies, F.greatest(F.col("_max1"), target)).otherwise(F.col("_max1")).alias("max_demand"),
@@ -171,11 +179,11 @@ def series_profile(
     )
 
 
-def fill_void_prices(profile: DataFrame) -> DataFrame:
-    """Void series prices take the plain mean of the non-void ones; ``price_filled`` marks them."""
-    mean_price = profile.agg(F.avg("price").alias("_mean_price"))
+def fill_void_prices(profiles: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Void prices take the plain mean of their target week's other prices; ``price_filled`` marks them."""
+    mean_price = profiles.groupBy(spec.period).agg(F.avg("price").alias("_mean_price"))  # a row per target week
     return (
-        profile.crossJoin(F.broadcast(mean_price))
+        profiles.join(F.broadcast(mean_price), spec.period)
         .withColumn("price_filled", F.col("price").isNull())
         .withColumn("price", F.coalesce(F.col("price"), F.col("_mean_price")))
         .drop("_mean_price")
@@ -194,20 +202,11 @@ def series_feature_table(
     Void prices are filled within each target week. Product summaries are
     over the whole history.
     """
-    parts = []
-    for t in target_weeks:
-        prof = fill_void_prices(series_profile(history, t, span, min_obs, spec)).drop("price_filled")
-        parts.append(prof.withColumn(spec.period, F.lit(t).cast("int")))
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    means = product_means(history, spec).select(
-        spec.product,
-        F.col("mean_demand").alias("product_mean_demand"),
-        F.col("mean_units_sold").alias("product_mean_units_sold"),
+    profiles = series_profiles(history, target_weeks, span, min_obs, spec).checkpoint()
+    table = fill_void_prices(profiles, spec)
+    products = history.groupBy(spec.product).agg(
+        *_means(spec, "product_mean_demand", "product_mean_units_sold"), *_reach(spec)
     )
-    reach = product_reach(history, spec)
-    products = means.join(reach, spec.product, "inner")
     return table.join(products, spec.product, "inner").select(
         spec.period,
         *spec.keys,
