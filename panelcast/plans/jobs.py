@@ -19,7 +19,7 @@ from panelcast.plans.tables import Inputs, load_inputs, stored_product_info, sto
 from panelcast.sources import ingest
 from panelcast.sources.store import Store, fingerprint
 from panelcast.sources.tables import HISTORY_COLUMNS
-from panelcast.spec import DEFAULT_SPEC, FEATURES, TRAINING_WEEKS
+from panelcast.spec import DEFAULT_SPEC, TRAINING_WEEKS
 
 S = DEFAULT_SPEC
 ROW_KEEP = [S.period, *S.keys, S.target]
@@ -328,17 +328,17 @@ def supported_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = series.series_profile(load_inputs(spark, data_dir).history)
+    prof = series.series_profiles(load_inputs(spark, data_dir).history)
     return prof.select(*S.keys, "min_demand", "max_demand", "mean_demand", "std_demand")
 
 
 def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = series.series_profile(load_inputs(spark, data_dir).history)
+    prof = series.series_profiles(load_inputs(spark, data_dir).history)
     return prof.select(*S.keys, "last_week", "trend", "target")
 
 
 def series_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = series.fill_void_prices(series.series_profile(load_inputs(spark, data_dir).history))
+    prof = series.fill_void_prices(series.series_profiles(load_inputs(spark, data_dir).history).checkpoint())
     return prof.select(*S.keys, "price", "price_filled")
 
 
@@ -354,9 +354,6 @@ def series_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-FEATURE_LIST = FEATURES
-
-
 # ------------------------------------------------------------ FTRL learner
 
 
@@ -410,6 +407,12 @@ def ftrl_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_forecast_csv(spark, store.publish("ftrl_forecast", key, attempt))
 
 
+def backtest_ftrl_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-9 error of the learner trained on the weeks before it."""
+    inp, learner = _ftrl_inputs(spark, data_dir)
+    return learner.backtest(spark, inp.history, inp.paths("demand_history"))
+
+
 def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """31 hashed one-hot indices per request: bias, five keys and their 2-, 3- and 4-way crosses."""
     from panelcast.operators import hashing

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import inverse_log_demand
-from panelcast.operators import boosting, scaling, segments
+from panelcast.operators import attributes, boosting, scaling, segments
 from panelcast.operators import features as feat
+from panelcast.operators.delivery import delivery_plan
 from panelcast.plans import jobs
 from panelcast.plans.tables import Inputs, load_inputs, stored_product_info, stored_town_counts
 from panelcast.sources import ingest
@@ -401,3 +402,11 @@ def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = _write_forecast(inp, "cluster_forecast", cluster_forecast_table(inp), {"m": "cluster"})
     online = jobs.ftrl_forecast(spark, data_dir)
     return _write_forecast(inp, "ensemble_forecast", blend(trees, online, inp.requests), {"m": "ensemble"})
+
+
+def depot_delivery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, weight and sales value that every depot needs of each product in the forecast weeks."""
+    inp = load_inputs(spark, data_dir)
+    forecast = ensemble_forecast(spark, data_dir).select(S.row_id, S.target)
+    weights = attributes.product_name_attributes(inp.catalog)
+    return delivery_plan(inp.requests, forecast, weights, attributes.mean_price_by_product(inp.history))

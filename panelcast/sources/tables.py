@@ -1,8 +1,6 @@
 """Declared schemas and readers of the four input tables.
 
-Every reader applies an explicit schema: Parquet columns are selected and
-cast by name, CSV columns are declared in full (a CSV schema binds by
-position, so a partial schema would silently read the wrong column).
+Every reader applies an explicit schema and finds columns by name.
 """
 
 from __future__ import annotations
@@ -62,6 +60,9 @@ TABLE_SCHEMAS = {
     "depot_towns": DEPOTS_SCHEMA,
 }
 
+#: What the CSV parser puts for an empty field, so that a quoted empty text differs from it.
+EMPTY_FIELD = "\0empty field"
+
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 REQUEST_COLUMNS = [f.name for f in REQUESTS_SCHEMA.fields]
 
@@ -76,17 +77,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one of the input tables with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the input tables by column name, cast to the declared types."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), TABLE_SCHEMAS[name])
+
+
+def read_csv_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
+    """Read an input table from CSV text with a header line, its columns in any order.
 
-    Parquet is read by name and cast; CSV (with a header) is read with the
-    full declared schema so that no column is inferred.
+    An empty field is null and a quoted empty one is empty text; quotes inside
+    text are doubled, and times without a zone are UTC. A missing column fails
+    here; a value that does not fit its declared type fails the job that reads
+    it. Columns that are not declared are left out.
     """
-    schema = TABLE_SCHEMAS[name]
-    if fmt == "csv":
-        path = f"{data_dir.rstrip('/')}/{name}.csv"
-        return spark.read.csv(path, header=True, schema=schema, mode="FAILFAST")
-    return conform(spark.read.parquet(table_path(data_dir, name)), schema)
+    path = f"{csv_dir.rstrip('/')}/{name}.csv"
+    declared = TABLE_SCHEMAS[name]
+    texts = any(isinstance(f.dataType, T.StringType) for f in declared)
+    # Only text can hold line breaks; files without text columns stay splittable.
+    options = {"header": True, "escape": '"', "multiLine": texts, "nullValue": EMPTY_FIELD}
+    found = spark.read.csv(path, **options).columns
+    missing = [f.name for f in declared if f.name not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    types = {f.name: f.dataType for f in declared}
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in found])
+    rows = spark.read.options(timeZone="UTC").csv(path, schema=schema, mode="FAILFAST", enforceSchema=False, **options)
+    return rows.select(*declared.names)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
