@@ -6,8 +6,8 @@ two rows with demand there. Its observations are those rows ordered by
 week, then load time; the last one is the target, the others describe it.
 
 Everything is aggregates per series with map-side partial aggregation and
-one join back to a one-row-per-series table, so a series holding a large
-share of all rows is never gathered in a single task.
+one join back to a one-row-per-series table. A series holding a large share of
+all rows relies on adaptive skew-join handling in that join.
 
 Product summaries (means and reach) are plain aggregates with map-side
 partial aggregation; ``approx_count_distinct`` keeps one fixed-size sketch
@@ -105,8 +105,7 @@ def series_profiles(
     unit price before the last observation, null when any of those prices is
     undefined (void).
 
-    The plan has no window over a series, so no series is ever gathered in
-    one task: a first aggregate finds each series' row count and its last
+    The plan has no window over a series: a first aggregate finds each series' row count and its last
     and first observations (maximum and minimum of the order key); the rows
     are joined back to that one-row-per-series table and a second aggregate
     takes the statistics of the rows other than the last. Copies of the last
