@@ -17,6 +17,11 @@ Finding such strings over a whole corpus takes four steps.
    it in order and dealing the rows out by the symbols before them sorts it by
    a few more symbols. Rows that are never parted have a common prefix, and the
    intervals of rows with `length` symbols in common are the repeated strings.
+
+A short phrase that many texts share can give one key to as many different
+cut-outs. Such crowded keys are found in a sample of the texts. Their cut-outs are
+divided by the smallest hash among longer parts, and again by still longer ones,
+until few meet. Equal strings are divided equally, so they still meet.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +38,9 @@ from panelcast.llm.texts import pieces, utf8
 
 #: Bytes of the parts that are hashed.
 PART = 16
+#: A crowded key is found in one of so many texts, where it has more than so many different cut-outs.
+SAMPLED = 64
+CROWD = 64
 #: Bytes of cut-outs that a task holds, of those that are merged at once, and of one shard.
 HELD_BYTES = 3_000_000
 MERGE_BYTES = 60_000
@@ -61,18 +70,58 @@ def part_hashes(text: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def runs_of_starts(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings with one key: first start, starts, key, and whether a run may repeat itself."""
-    if len(text) < length:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, bool))
-    hashes = part_hashes(text)
-    width = length - PART + 1
+def smallest_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the `width` hashes from each position on."""
     smallest, reach = hashes, 1
     while 2 * reach <= width:
         smallest = np.minimum(smallest[:-reach], smallest[reach:])
         reach *= 2
     if reach < width:
         smallest = np.minimum(smallest[: len(hashes) - width + 1], smallest[width - reach :])
+    return smallest
+
+
+def part_sizes(length: int) -> list[int]:
+    """Bytes of the parts by which cut-outs are divided in turn; the last part is the whole string."""
+    sizes = [PART]
+    while length - sizes[-1] > 10:
+        sizes.append((sizes[-1] + length + 1) // 2)
+    return [*sizes[1:], length]
+
+
+def divide(string: bytes, key: int, length: int, crowded: set[int], sizes: list[int]) -> Iterator[tuple[int, int, int, bool]]:
+    """Runs of starts in a cut-out whose keys are not crowded: first start, starts, key, and whether the start before has the same string."""
+    if key not in crowded or not sizes:
+        yield 0, len(string) - length + 1, key, False
+        return
+    size, *longer = sizes
+    hashes, reach = part_hashes(np.frombuffer(string, np.uint8)), PART
+    while reach < size:
+        step = min(reach, size - reach)
+        hashes = (hashes[:-step] ^ hashes[:-step] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + hashes[step:]
+        reach += step
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0x94D049BB133111EB)
+    hashes ^= hashes >> np.uint64(29)
+    smallest = smallest_in_windows(hashes, length - size + 1)
+    edges = [0, *(np.flatnonzero(smallest[1:] != smallest[:-1]) + 1).tolist(), len(smallest)]
+    for first, end, own in zip(edges, edges[1:], smallest[edges[:-1]].view(np.int64).tolist()):
+        if size < length:
+            for start, *rest in divide(string[first : end + length - 1], own, length, crowded, longer):
+                yield first + start, *rest
+        else:
+            yield first, 1, own, False
+            if end - first > 1:
+                yield first + 1, end - first - 1, own, True
+
+
+def runs_of_starts(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings with one key: first start, starts, key, and whether a run may repeat itself."""
+    if len(text) < length:
+        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, bool))
+    hashes = part_hashes(text)
+    width = length - PART + 1
+    smallest = smallest_in_windows(hashes, width)
     change = np.flatnonzero(smallest[1:] != smallest[:-1]) + 1
     first = np.concatenate([[0], change])
     starts = np.diff(np.append(first, len(smallest)))
@@ -237,10 +286,57 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
     return found.repartition(place).sortWithinPartitions("key").mapInArrow(repeated, "text_id long, run long")
 
 
+def crowded_keys(texts: DataFrame, length: int) -> set[int]:
+    """Keys with many different cut-outs, also among those that divide other crowded keys.
+
+    They only decide which cut-outs meet in a task, so a sample of the texts is enough.
+    """
+    sample = texts.where(F.pmod(F.xxhash64("text_id"), F.lit(SAMPLED)) == 0).select("text").checkpoint()
+    crowded: set[int] = set()
+    sizes = part_sizes(length)
+    for depth in range(len(sizes)):
+
+        def keys(batches, known=frozenset(crowded), sizes=sizes[:depth]):
+            for batch in batches:
+                for piece in pieces(batch, 0):
+                    found = []
+                    for text in utf8(piece.column(0)):
+                        first, starts, key, _ = runs_of_starts(np.frombuffer(text, np.uint8), length)
+                        for a, n, k in zip(first.tolist(), starts.tolist(), key.view(np.int64).tolist()):
+                            if not known:
+                                found.append((k, hash_of(text[a : a + n + length - 1])))
+                            elif k in known:
+                                string = text[a : a + n + length - 1]
+                                parts = divide(string, k, length, known, sizes)
+                                found.extend((own, hash_of(string[b : b + m + length - 1])) for b, m, own, _ in parts)
+                    columns = list(zip(*found)) or [(), ()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "string"])
+
+        different = sample.mapInArrow(keys, "key long, string long").distinct().groupBy("key").count()
+        new = {r["key"] for r in different.where(F.col("count") > CROWD).select("key").collect()} - crowded
+        if not new:
+            break
+        crowded |= new
+    return crowded
+
+
+def hash_of(string: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(string) - (1 << 63)
+
+
 def _cut_out(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bytes of each run; those that the task has sent before are only marked as repeats, with a null string."""
+    crowded, sizes = texts.sparkSession.sparkContext.broadcast(crowded_keys(texts, length)), part_sizes(length)
     names = ["bucket", "string", "doc_id", "text_id", "first", "starts"]
 
+    def divided(text, runs):
+        for first, starts, key in runs:
+            if key in crowded.value:
+                for start, *rest in divide(text[first : first + starts + length - 1], key, length, crowded.value, sizes):
+                    yield first + start, *rest
+            else:
+                yield first, starts, key, False
+
     def cut(batches):
         sent: dict[bytes, tuple[int, int, int]] = {}
         for batch in batches:
@@ -252,9 +348,11 @@ def _cut_out(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                     chosen = np.sort(runs.values.to_numpy())
                     all_first, all_starts, all_keys, _ = runs_of_starts(np.frombuffer(text, np.uint8), length)
                     columns = all_first[chosen].tolist(), all_starts[chosen].tolist(), all_keys[chosen].view(np.int64).tolist()
-                    for first, starts, bucket in zip(*columns):
+                    for first, starts, bucket, again in divided(text, zip(*columns)):
                         string, own = text[first : first + starts + length - 1], (doc_id, text_id, first)
-                        if sent.setdefault(string, own) < own:
+                        if again or sent.setdefault(string, own) < own:
+                            if out and out[-1][1] is None and out[-1][3] == text_id and out[-1][4] + out[-1][5] == first:
+                                first, starts = out[-1][4], out.pop()[5] + starts
                             out.append((text_id ^ first, None, doc_id, text_id, first, starts))
                         else:
                             sent[string] = own

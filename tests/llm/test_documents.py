@@ -147,6 +147,27 @@ def test_repeated_passages(spark):
     assert got == want
 
 
+def test_a_phrase_in_many_texts_does_not_crowd_one_key(spark, monkeypatch):
+    random.seed(10)
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    noise = lambda n: "".join(random.choices("abcdefghij ", k=n))
+    short, long, line = noise(40), noise(99), noise(130)
+    texts = [noise(110) + random.choice([short, long, line, "xy" * random.randrange(99), "z" * random.randrange(199)]) + noise(110) for _ in range(1500)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        gone = bytearray(len(text))
+        for at in range(len(text) - 99):
+            if text[at : at + 100] in seen:
+                gone[at : at + 100] = b"\1" * 100
+            seen.add(text[at : at + 100])
+        want[i] = "".join(c for c, g in zip(text, gone) if not g)
+    docs = frame(spark, texts)
+    assert {r["doc_id"]: r["kept"].decode() for r in substring_dedup.cut_repeats(docs).collect()} == want
+    rows = docs.select(F.xxhash64("doc_id").alias("text_id"), "doc_id", "text")
+    cut_outs = substring_dedup._cut_out(rows, substring_dedup._find_runs(rows, 100), 100).where("string is not null")
+    assert max(r["n"] for r in cut_outs.groupBy("bucket").agg(F.countDistinct("string").alias("n")).collect()) <= substring_dedup.CROWD
+
+
 def test_token_counts_at_every_prefix(tokenizer_dir):
     from tokenizers import Tokenizer
 
