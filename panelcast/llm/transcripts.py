@@ -8,9 +8,10 @@ its conversation). Transitions and text features are counted by Spark over
 turns whose label is clear; the Viterbi path gives the role of every part, so
 missing or odd labels are filled in from the turns around them.
 
-A conversation of any length is decoded in blocks of turns. Each block also
-reads some turns of its neighbours, far more than it takes for paths to meet,
-and keeps its own.
+A long conversation is decoded in blocks of rows, numbered by a distributed sort,
+so missing or repeated turn numbers do not make a block larger. Each block also
+reads some rows of its neighbours, far more than it takes for paths to meet, and
+keeps its own.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
@@ -38,9 +39,9 @@ MARKER = re.compile(
 )
 #: How often a marker names the true speaker.
 MARKER_TRUST = 0.98
-#: Turns of a block, and those that it reads beyond each end.
-BLOCK_TURNS = 1024
-OVERLAP_TURNS = 64
+#: Rows of a block, and those that it reads beyond each end.
+BLOCK_ROWS = 1024
+OVERLAP_ROWS = 64
 #: Text features: question or not, times four lengths.
 FEATURES = 8
 
@@ -125,6 +126,38 @@ def fit_turn_model(turns: DataFrame) -> TurnModel:
     return TurnModel(first, moves, features)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows with their number in the conversation; it stays 0 in those that fit in one block."""
+    conversation = ["conv_id", "alone"]
+
+    def same(other: DataFrame) -> Column:
+        return F.col("conv_id").eqNullSafe(other["large_id"]) & F.col("alone").eqNullSafe(other["large_alone"])
+
+    sizes = rows.groupBy(*conversation).count().where(F.col("count") > BLOCK_ROWS)
+    large = sizes.select(F.col("conv_id").alias("large_id"), F.col("alone").alias("large_alone")).checkpoint()
+    small = rows.join(F.broadcast(large), same(large), "left_anti").withColumn("number", F.lit(0).cast("long"))
+    if large.isEmpty():
+        return small
+    order = [*conversation, "turn", "text", "role", "tie"]
+    ordered = (
+        rows.join(F.broadcast(large), same(large), "left_semi").withColumn("tie", F.monotonically_increasing_id())
+        .repartitionByRange(*order).sortWithinPartitions(*order).drop("tie")
+        .withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    # One row for each conversation and partition: what to add to a place to get the number.
+    earlier = Window.partitionBy(*conversation).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        ordered.groupBy(*conversation, "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+        .select(
+            F.col("conv_id").alias("large_id"), F.col("alone").alias("large_alone"), F.col("part").alias("large_part"),
+            (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
+        )
+    )
+    numbered = ordered.join(F.broadcast(shifts), same(shifts) & (F.col("part") == F.col("large_part")))
+    return small.unionByName(numbered.select(*rows.columns, (F.col("place") + F.col("shift")).alias("number")))
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     """Runs of rows with one conversation and block, from sorted rows."""
     held, key = [], None
@@ -150,17 +183,16 @@ def format_turns(turns: DataFrame, model: TurnModel) -> DataFrame:
     part. Equal turn numbers are ordered by their text. A null text is empty.
     """
     shared = turns.sparkSession.sparkContext.broadcast(model)
-    block = F.floor(F.coalesce("turn", F.lit(-1)) / BLOCK_TURNS)
-    within = F.pmod(F.coalesce("turn", F.lit(-1)), F.lit(BLOCK_TURNS))
+    block, within = F.floor(F.col("number") / BLOCK_ROWS), F.col("number") % BLOCK_ROWS
     blocks = F.array_compact(F.array(
         block,
-        F.when((within < OVERLAP_TURNS) & (F.col("turn") >= BLOCK_TURNS), block - 1),
-        F.when((within >= BLOCK_TURNS - OVERLAP_TURNS) & (F.col("turn") >= 0), block + 1),
+        F.when((within < OVERLAP_ROWS) & (block > 0), block - 1),
+        F.when(within >= BLOCK_ROWS - OVERLAP_ROWS, block + 1),
     ))
     dealt = (
-        _rows(turns).withColumn("own", block).withColumn("block", F.explode(blocks))
+        _numbered(_rows(turns)).withColumn("own", block).withColumn("block", F.explode(blocks))
         .repartition("conv_id", "alone", "block")
-        .sortWithinPartitions("conv_id", "alone", "block", "turn", "text", "role")
+        .sortWithinPartitions("conv_id", "alone", "block", "turn", "text", "role", "number")
     )
 
     def run(batches):
@@ -168,7 +200,8 @@ def format_turns(turns: DataFrame, model: TurnModel) -> DataFrame:
         for rows in _groups(batches):
             parts = [(row, i, *part) for row in rows for i, part in enumerate(split_turns(row["text"]))]
             markers = np.array([mark if mark >= 0 else _role_of_label(row["role"]) for row, _, mark, _ in parts])
-            path = shared.value.roles(markers, np.array([text_feature(p[3]) for p in parts]), rows[0]["turn"] in (None, 0))
+            from_start = rows[0]["number"] == 0 and rows[0]["turn"] in (None, 0)
+            path = shared.value.roles(markers, np.array([text_feature(p[3]) for p in parts]), from_start)
             for (row, i, _, text), state in zip(parts, path):
                 if row["own"] == row["block"]:
                     out.append((row["conv_id"], row["turn"], i, ROLES[state], render(ROLES[state], text)))

@@ -37,3 +37,16 @@ def test_long_conversations_and_odd_rows(spark):
     assert transcripts.format_turns(odd, model).count() == 5
     empty = odd.limit(0)
     assert transcripts.format_turns(empty, transcripts.fit_turn_model(empty)).count() == 0
+
+
+def test_rows_without_distinct_turn_numbers_are_decoded_in_blocks(spark):
+    model = transcripts.fit_turn_model(labelled(spark))
+    rows = spark.range(9000).selectExpr(
+        "id % 3 AS conv_id", "CASE id % 3 WHEN 1 THEN 5L WHEN 2 THEN id END AS turn", "'user' AS role", "CASE WHEN id % 2 = 0 THEN 'Is it?' ELSE concat('It is ', id) END AS text"
+    )
+    numbered = transcripts._numbered(transcripts._rows(rows))
+    assert sorted(map(tuple, numbered.select("conv_id", "number").collect())) == [(c, n) for c in range(3) for n in range(3000)]
+    in_order = numbered.where("conv_id = 1").orderBy("number").collect()
+    assert [r["text"] for r in in_order] == sorted(r["text"] for r in in_order)
+    found = transcripts.format_turns(rows, model)
+    assert found.select("conv_id", "turn").exceptAll(rows.select("conv_id", "turn")).count() == 0 and found.count() == 9000
