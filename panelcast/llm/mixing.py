@@ -65,7 +65,8 @@ def mix_sources(
 
     `growth` is the expected number of output rows per input row. A null source
     is a source of its own, and a source that `weights` leaves out weighs 0.
-    Repeated rows with one id are repeated equally often.
+    Repeated rows with one id are repeated equally often. A row without an id is
+    known by all its columns instead.
     """
     rates = repetition_rates(docs, source_col, weights, growth).withColumn(
         "draws", F.greatest(F.lit(1).cast("long"), F.ceil(F.col("rate") / MEAN_PER_DRAW))
@@ -77,14 +78,16 @@ def mix_sources(
         rates = F.broadcast(rates)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(row, F.col(source_col).cast("string").alias("row_source"), F.col(id_col).alias("row_id"))
+    # Null for rows with an id; hashes pass over nulls.
+    rows = rows.withColumn("row_hash", F.when(F.col("row_id").isNull(), F.xxhash64(F.to_json("row"))))
     drawn = rows.join(rates, F.col("row_source").eqNullSafe(F.col("rate_source")))
-    share = _uniform(seed, F.col("row_id"), F.col("draw"))
+    share = _uniform(seed, F.col("row_id"), F.col("row_hash"), F.col("draw"))
     copies = (
         drawn.withColumn("draw", F.explode(F.sequence(F.lit(1).cast("long"), F.col("draws"))))
         .withColumn("share", share)
         .withColumn("count", F.size(F.filter("steps", lambda s: s <= F.col("share"))))
         .where("count > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
-        .select("row", F.xxhash64(F.lit(seed + 1), "row_id", "draw", "copy").alias("place"))
+        .select("row", F.xxhash64(F.lit(seed + 1), "row_id", "row_hash", "draw", "copy").alias("place"))
     )
     return copies.repartition("place").sortWithinPartitions("place").select("row.*")

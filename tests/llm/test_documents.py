@@ -256,6 +256,12 @@ def test_mixing_meets_the_weights(spark):
     assert mixing.mix_sources(docs, {"small": 1.0}).where("source = 'large'").count() == 0
 
 
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    docs = spark.range(6000).selectExpr("CAST(NULL AS LONG) AS doc_id", "CASE WHEN id % 10 = 0 THEN 'small' ELSE 'large' END AS source", "id AS other")
+    counts = dict(mixing.mix_sources(docs, {"small": 3.0, "large": 1.0}).groupBy("source").count().collect())
+    assert counts["small"] == pytest.approx(4500, rel=0.07) and counts["large"] == pytest.approx(1500, rel=0.1)
+
+
 def test_languages_of_held_out_texts(spark):
     random.seed(8)
     words = {"one": "the and of ing tion with".split(), "two": "der und die ung keit mit".split(), "three": "de la que ción los".split()}
