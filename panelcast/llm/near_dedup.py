@@ -31,7 +31,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
@@ -168,14 +168,25 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values, np.uint64).view(np.int64))
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.col(text_col).cast("string"))
+
+
+def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text", text_hash: bool = False) -> DataFrame:
+    """Per document: id and fingerprint, and a hash of the whole text if asked for."""
+    columns = [F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")]
+    names, schema = ["doc_id", "fp"], "doc_id long, fp long"
+    if text_hash:
+        columns.append(_text_hash(text_col).alias("text_hash"))
+        names, schema = [*names, "text_hash"], f"{schema}, text_hash long"
+
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, 1):
                 values = np.array([fingerprint(t, shingle) for t in utf8(piece.column(1))], np.uint64)
-                yield pa.RecordBatch.from_arrays([piece.column(0), _signed(values)], names=["doc_id", "fp"])
+                yield pa.RecordBatch.from_arrays([piece.column(0), _signed(values), *piece.columns[2:]], names=names)
 
-    return map_arrow(docs, [F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")], run, "doc_id long, fp long")
+    return map_arrow(docs, columns, run, schema)
 
 
 def fingerprint_links(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
@@ -217,7 +228,13 @@ def near_duplicate_components(
     A null text counts as empty. Texts without words have fingerprint 0 and are
     linked like any other. Repeated rows stay rows of their own.
     """
-    marked = fingerprints(docs, shingle, id_col, text_col).checkpoint()
+    return _components(fingerprints(docs, shingle, id_col, text_col).checkpoint(), most_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def _components(marked: DataFrame, most_bits: int) -> DataFrame:
+    """Rows with ids and fingerprints, and the smallest id of each one's component."""
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(distinct, most_bits))
     placed = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
@@ -225,16 +242,16 @@ def near_duplicate_components(
     )
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = placed.join(smallest, "root").select("fp", "component_id")
-    return marked.join(classes, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    return marked.join(classes, "fp")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
-    Rows without an id can't be told apart and stay.
+    Rows without an id can't be told apart and stay. Of different texts with one
+    id, only those that are near copies go.
     """
-    found = near_duplicate_components(docs, shingle, most_bits, id_col, text_col)
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    found = _components(fingerprints(docs, shingle, id_col, text_col, text_hash=True).checkpoint(), most_bits)
+    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_text")).distinct()
+    same = (F.col(id_col) == F.col("dropped_id")) & (_text_hash(text_col) == F.col("dropped_text"))
+    return docs.join(dropped, same, "left_anti")

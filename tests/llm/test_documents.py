@@ -114,6 +114,12 @@ def test_near_copies_reach_every_link(spark):
     assert got == {i: (f"{p:016x}", find(i)) for i, p in enumerate(prints)}
 
 
+def test_a_text_stays_when_another_with_its_id_is_a_near_copy(spark):
+    copied, other = " ".join(f"w{i}" for i in range(90)), " ".join(f"v{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, other)], "doc_id long, text string")
+    assert sorted(map(tuple, near_dedup.drop_near_copies(docs).collect())) == [(1, copied), (2, other)]
+
+
 def test_keys_bring_all_near_fingerprints_together():
     rng = np.random.default_rng(2)
     values = rng.integers(0, 1 << 63, 500, dtype=np.uint64)
