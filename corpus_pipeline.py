@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import exact_dedup, mixing, near_dedup, packing, quality
 from panelcast.llm.texts import read_table, tokenizer_dir
+from panelcast.sources.store import store_root
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +42,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed pieces of the documents that the stages keep."""
+    """The packed pieces of the documents that the stages keep.
+
+    Each stage's result is stored as Parquet in a new folder of the table store, so
+    no stage runs again when a later one reads its input twice or loses an executor.
+    """
+    folder = f"{store_root(spark)}/corpus-{uuid4().hex}"
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, data_dir)
+    for name, stage in STAGES:
+        path = f"{folder}/{name.replace(' ', '_')}"
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
