@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, language_id, language_model, mixing, near_dedup, packing, quality, substring_dedup, token_counts, transcripts
+from panelcast.llm import exact_dedup, language_id, language_model, lexical_search, mixing, near_dedup, packing, quality, substring_dedup, token_counts, transcripts
 from panelcast.llm.texts import fold, read_table, tokenizer_dir
 
 
@@ -59,6 +59,11 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_components(read_table(spark, data_dir, "documents"))
 
 
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, what is left without passages of 100 bytes that occur earlier."""
     cut = substring_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
