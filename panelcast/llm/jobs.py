@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, language_id, language_model, lexical_search, mixing, near_dedup, packing, quality, substring_dedup, token_counts, transcripts
+from panelcast.llm import exact_dedup, language_id, language_model, lexical_search, mixing, near_dedup, packing, quality, quality_classifier, substring_dedup, token_counts, transcripts
 from panelcast.llm.texts import fold, read_table, tokenizer_dir
 
 
@@ -59,6 +59,13 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_components(read_table(spark, data_dir, "documents"))
 
 
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from four fifths of the labelled documents."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = quality_classifier.score_quality(docs, labels, fold(F.col("doc_id"), 5) == 0)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item's terms best."""
     return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
