@@ -3,9 +3,10 @@
 Every word has a fixed random index vector with one 1 and one -1. A word's own
 vector sums the index vectors of its neighbours over the whole corpus, less what
 its frequency alone would give. Words that keep the same company get similar
-vectors, without any label. A document is the mean of its words' vectors.
+vectors, without any label. A document is pooled to the mean of its words' vectors
+and the mean product of neighbouring ones, which is large where words repeat.
 
-A network with one hidden layer turns this mean into a score. It learns from at
+A network with one hidden layer turns these means into a score. It learns from at
 most TRAINING_ROWS labelled documents; a fifth of them is set aside to find the
 temperature that makes its scores probabilities.
 
@@ -13,7 +14,7 @@ Words are runs of letters and digits or runs of other signs, with their case. Th
 are hashed to SLOTS vectors, so that every word has one however large the corpus
 is, and rare words may share theirs. This also bounds what a task holds and sends.
 
-A null or empty text has a mean of zero and is scored like any other. Repeated
+A null or empty text has means of zero and is scored like any other. Repeated
 rows are scored alike. Without labels every score is 0.5.
 """
 
@@ -30,6 +31,8 @@ from panelcast.llm.texts import map_arrow, utf8
 
 SLOTS = 1 << 16
 DIMENSIONS = 32
+#: Numbers that a document is pooled to.
+POOLED = 2 * DIMENSIONS
 #: Neighbours on each side that count as a word's company.
 WINDOW = 2
 #: A word seen this often has half of its vector; rarer words have less.
@@ -148,12 +151,16 @@ def _runs(numbers: list[int], sums) -> pa.RecordBatch:
 
 
 def pool_texts(texts: list[bytes], vectors: np.ndarray, words: Words) -> np.ndarray:
-    """The mean vector of each text's words."""
-    sums, counts = np.zeros((len(texts), DIMENSIONS)), np.zeros(len(texts))
+    """The mean vector of each text's words, then the mean product of neighbours."""
+    sums, counts = np.zeros((len(texts), POOLED)), np.zeros(len(texts))
     for hashes, rows in words.chunks(texts):
         if len(rows):
             firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-            sums[rows[firsts]] += np.add.reduceat(vectors[_slots(hashes)], firsts, axis=0)
+            found = vectors[_slots(hashes)]
+            sums[rows[firsts], :DIMENSIONS] += np.add.reduceat(found, firsts, axis=0)
+            found[:-1] *= found[1:]
+            found[np.append(firsts[1:], len(rows)) - 1] = 0
+            sums[rows[firsts], DIMENSIONS:] += np.add.reduceat(found, firsts, axis=0)
             counts += np.bincount(rows, minlength=len(texts))
     return (sums / np.maximum(counts, 1)[:, None]).astype(np.float32)
 
@@ -166,7 +173,7 @@ class Network:
         random = np.random.default_rng(seed)
         self.centre, self.spread = (means.mean(axis=0), means.std(axis=0) + 1e-9) if len(means) else (0.0, 1.0)
         self.weights = [
-            random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1),
+            random.normal(0, POOLED**-0.5, (POOLED, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1),
         ]
         self.temperature = 1.0
         aside = np.arange(len(means)) % 5 == 4
@@ -212,7 +219,7 @@ def _training_rows(pooled: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20))).select("mean", "label").limit(TRAINING_ROWS)
     rows = sorted((bytes(mean), label) for mean, label in drawn.collect())
     order = np.random.default_rng(0).permutation(len(rows))
-    means = np.frombuffer(b"".join(rows[i][0] for i in order), np.float32).reshape(-1, DIMENSIONS)
+    means = np.frombuffer(b"".join(rows[i][0] for i in order), np.float32).reshape(-1, POOLED)
     return means.astype(np.float64), np.array([rows[i][1] for i in order], np.float64)
 
 
@@ -238,7 +245,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataF
 
     def score(batches):
         for batch in batches:
-            means = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+            means = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float32).reshape(-1, POOLED)
             scores = pa.array(network.value.probabilities(means.astype(np.float64)), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], scores], names=["doc_id", "held_out", "score"])
 
