@@ -5,9 +5,9 @@ T the window is weeks T-4..T; a series is supported when it has more than
 two rows with demand there. Its observations are those rows ordered by
 week, then load time; the last one is the target, the others describe it.
 
-Everything is aggregates per series with map-side partial aggregation and
-one join back to a one-row-per-series table. A series holding a large share of
-all rows relies on adaptive skew-join handling in that join.
+A series is described by one summary that can be merged (``series_summary``), so
+the history is read once, without a join or a window, and no task has to hold
+the rows of a series.
 
 Product summaries (means and reach) are plain aggregates with map-side
 partial aggregation; ``approx_count_distinct`` keeps one fixed-size sketch
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numeric import unit_price
+from panelcast.operators.series_summary import summarise_series
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -74,23 +74,6 @@ def supported_series(
     return rows.join(supported, spec.keys, "left_semi")
 
 
-def _order_key(spec: PanelSpec) -> Column:
-    """Observation order as one comparable value: week, load time, then the row's values.
-
-    The largest key is the last observation. Rows tied on week and load time
-    are ordered by demand, units and amount (a missing amount first), so the
-    choice of last and first is reproducible; exact copies share a key.
-    """
-    return F.struct(
-        F.col(spec.period).alias("week"),
-        F.col(spec.loaded_at).alias("loaded_at"),
-        F.col(spec.target).cast("double").alias("d"),
-        F.col(spec.units).alias("units"),
-        F.col(spec.amount).isNotNull().alias("has_amount"),
-        F.col(spec.amount).alias("amount"),
-    )
-
-
 def series_profiles(
     history: DataFrame, target_weeks: list[int] | tuple = (9,), span: int = 4, min_obs: int = 3, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
@@ -105,76 +88,35 @@ def series_profiles(
     unit price before the last observation, null when any of those prices is
     undefined (void).
 
-    The plan has no window over a series: a first aggregate finds each series' row count and its last
-    and first observations (maximum and minimum of the order key); the rows
-    are joined back to that one-row-per-series table and a second aggregate
-    takes the statistics of the rows other than the last. Copies of the last
-    row count as earlier rows, all but one of them, which adds ``copies - 1``
-    values equal to the target; the deviation merges the two parts with the
-    pairwise (Chan) update. Both aggregates combine partial results per task.
+    Rows tied on week and load time are ordered by demand, units and amount (a
+    missing amount first), so the choice of last and first is reproducible.
     """
-    period = F.col(spec.period)
-    near = F.filter(F.array(*map(F.lit, target_weeks)), lambda t: period.between(t - span, t))
-    keys = ["_target_week", *spec.keys]
-    obs = (
-        history.filter(period.between(min(target_weeks) - span, max(target_weeks)) & F.col(spec.target).isNotNull())
+    period, demand = F.col(spec.period), F.col(spec.target).cast("double")
+    near = F.filter(F.array(*[F.lit(t).cast("long") for t in target_weeks]), lambda t: period.between(t - span, t))
+    observations = (
+        history.filter(period.between(min(target_weeks) - span, max(target_weeks)) & demand.isNotNull())
+        .dropna(subset=list(spec.keys))
         .select(
-            F.explode(near).alias("_target_week"),
-            *spec.keys,
-            _order_key(spec).alias("_o"),
-            F.col(spec.target).cast("double").alias("_d"),
-            unit_price(F.col(spec.amount), F.col(spec.units)).alias("_price"),
+            F.explode(near).alias("target_week"),
+            *[F.col(k).cast("long").alias(f"key{i}") for i, k in enumerate(spec.keys)],
+            period.cast("long").alias("last_week"),
+            F.coalesce(F.unix_micros(spec.loaded_at), F.lit(-(1 << 62))).alias("last_load"),
+            demand.alias("last_demand"),
+            F.coalesce(F.col(spec.units).cast("long"), F.lit(0)).alias("last_units"),
+            F.coalesce(F.col(spec.amount).cast("double"), F.lit(float("-inf"))).alias("last_amount"),
         )
     )
-    ends = (
-        obs.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.max("_o").alias("_last"), F.min("_o").alias("_first"))
-        .filter(F.col("_n") >= min_obs)
-    )
-    marked = obs.join(ends, keys).withColumn("_is_last", F.col("_o") == F.col("_last"))
-    other = ~F.col("_is_last")
-    d_other = F.when(other, F.col("_d"))
-    p_other = F.when(other, F.col("_price"))
-    agg = marked.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        F.first("_last").alias("_last"),
-        F.first("_first").alias("_first"),
-        F.sum(F.col("_is_last").cast("int")).alias("_copies"),
-        F.count(d_other).alias("_n1"),
-        F.min(d_other).alias("_min1"),
-        F.max(d_other).alias("_max1"),
-        F.avg(d_other).alias("_mean1"),
-        F.var_pop(d_other).alias("_var1"),
-        F.max(F.when(other, F.col("_o"))).alias("_prev"),
-        F.sum(p_other).alias("_psum1"),
-        F.count(p_other).alias("_priced1"),
-    )
-    target = F.col("_last.d")
-    extra = F.col("_copies") - F.lit(1)  # copies of the last row that count as earlier rows
-    n1 = F.col("_n1").cast("double")
-    n_earlier = n1 + extra.cast("double")
-    mean1 = F.coalesce(F.col("_mean1"), F.lit(0.0))
-    mean = (n1 * mean1 + extra.cast("double") * target) / n_earlier
-    m2 = (
-        F.coalesce(F.col("_var1"), F.lit(0.0)) * n1
-        + n1 * extra.cast("double") / n_earlier * F.pow(target - mean1, 2)
-    )
-    with_copies = extra > 0
-    last_price = unit_price(F.col("_last.amount"), F.col("_last.units"))
-    void = (F.col("_priced1") < F.col("_n1")) | (with_copies & last_price.isNull())
-    price_sum = F.coalesce(F.col("_psum1"), F.lit(0.0)) + F.when(with_copies, extra * last_price).otherwise(0.0)
-    first = F.col("_first.d")
-    return agg.select(
-        F.col("_target_week").cast("int").alias(spec.period),
-        *spec.keys,
-        F.when(with_copies, F.least(F.col("_min1"), target)).otherwise(F.col("_min1")).alias("min_demand"),
-        F.when(with_copies, F.greatest(F.col("_max1"), target)).otherwise(F.col("_max1")).alias("max_demand"),
-        F.when(with_copies, mean).otherwise(F.col("_mean1")).alias("mean_demand"),
-        F.when(with_copies, F.sqrt(m2 / n_earlier)).otherwise(F.sqrt(F.col("_var1"))).alias("std_demand"),
-        F.when(with_copies, target).otherwise(F.col("_prev.d")).alias("last_week"),
-        F.try_subtract(F.try_divide(target, F.nullif(first, F.lit(0.0))), F.lit(1.0)).alias("trend"),
-        target.alias("target"),
-        F.when(~void, price_sum / n_earlier).alias("price"),
+    return summarise_series(observations).filter(F.col("n") >= min_obs - 1).select(
+        F.col("target_week").cast("int").alias(spec.period),
+        *[F.col(f"key{i}").cast(history.schema[k].dataType).alias(k) for i, k in enumerate(spec.keys)],
+        F.col("least").alias("min_demand"),
+        F.col("most").alias("max_demand"),
+        F.col("mean").alias("mean_demand"),
+        F.sqrt(F.col("squares") / F.col("n")).alias("std_demand"),
+        F.col("prev_demand").alias("last_week"),
+        F.try_subtract(F.try_divide("last_demand", F.nullif("first_demand", F.lit(0.0))), F.lit(1.0)).alias("trend"),
+        F.col("last_demand").alias("target"),
+        F.when(F.col("voids") == 0, F.col("prices") / F.col("n")).alias("price"),
     )
 
 
