@@ -3,17 +3,19 @@
 Fitted state is stored and reused: the segmentation (training means,
 deviations, PCA basis and centroids) as a small JSON document, each
 boosted-tree model with Spark ML's own writer, both keyed by a fingerprint
-of the inputs and settings. Forecast loops write the week-10 forecasts as
-history-shaped rows before building week-11 features, so the week-11 plan
-reads a stored table instead of re-running the week-10 model.
+of the inputs and settings. Forecast loops build a week's request features once
+and store them, then the forecasts, and feed these back as history-shaped rows,
+so that no later plan runs an earlier model again.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, replace
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import inverse_log_demand
@@ -24,7 +26,7 @@ from panelcast.plans import jobs
 from panelcast.plans.tables import Inputs, load_inputs, stored_product_info, stored_town_counts
 from panelcast.sources import ingest
 from panelcast.sources.store import Store, fingerprint, path_exists, write_text
-from panelcast.spec import DEFAULT_SPEC, FEATURES, TRAINING_WEEKS
+from panelcast.spec import DEFAULT_SPEC, TRAINING_WEEKS
 
 S = DEFAULT_SPEC
 TRAIN_INPUTS = ("demand_history", "depot_towns", "product_catalog")
@@ -122,10 +124,10 @@ def _model_key(inp: Inputs, params: boosting.TreeParams, subset: str, weeks=TRAI
     )
 
 
-def global_model(inp: Inputs, params: boosting.TreeParams = GBT, weeks=TRAINING_WEEKS):
-    table = jobs.build_training_table(inp, weeks)
-    stats = scaling.feature_stats(table)
-    key = _model_key(inp, params, "all", weeks)
+def global_model(inp: Inputs, params: boosting.TreeParams = GBT, weeks=TRAINING_WEEKS, lag_start: int = 1):
+    table = jobs.build_training_table(inp, weeks, lag_start)
+    stats = scaling.feature_stats(table, [c for c in feat.feature_row_columns(lag_start) if c != "brand"])
+    key = _model_key(inp, params, "all" if lag_start == 1 else f"all, lags from {lag_start}", weeks)
     model, report = stored_tree_model(inp.spark, training_rows(table, stats), key, params)
     return model, report, stats
 
@@ -189,6 +191,16 @@ def gbt_fit_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_importance(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    """How much the global model's error on its holdout rows rises when one feature's values are shuffled."""
+    inp = load_inputs(spark, data_dir)
+    model, _, stats = global_model(inp)
+    held_out = boosting.holdout_rows(training_rows(jobs.build_training_table(inp), stats), GBT)
+    rises = boosting.feature_importance(model, held_out, list(stats.features), seed)
+    table = spark.createDataFrame(rises, "feature string, importance double")
+    return table.withColumn("rank", F.rank().over(Window.orderBy(F.desc("importance"))).cast("int"))  # a row per feature
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold (seed 100) train and test RMSE per round over ten rounds."""
     inp = load_inputs(spark, data_dir)
@@ -210,8 +222,6 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         training_rows(table, scaling.feature_stats(table)), [6, 10, 20], [1, 2, 4], base, 3, 100
     )
     df = spark.createDataFrame(scores, "max_depth int, min_child_weight int, mean_score double")
-    from pyspark.sql import Window
-
     return df.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_score").desc())).cast("int"))
 
 
@@ -230,10 +240,14 @@ def split_random(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFram
 # ---------------------------------------------------------------- forecasts
 
 
-def request_rows(requests: DataFrame, features: DataFrame, week: int, stats, lag_start: int = 1) -> DataFrame:
-    """Every request of the week with its features; requests without features take training means."""
-    cols = [c for c in feat.feature_row_columns(lag_start) if c in FEATURES]
-    reqs = requests.filter(F.col(S.period) == F.lit(week)).select(S.row_id, S.period, *S.pair)
+def request_rows(inp: Inputs, history: DataFrame, week: int, lag_start: int = 1) -> DataFrame:
+    """Every request of the week with its model features; those that cannot be built are null.
+
+    A model scores missing features with their training means.
+    """
+    features = feat.scoring_features(inp.requests, history, stored_town_counts(inp), stored_product_info(inp), week, lag_start)
+    cols = [c for c in feat.feature_row_columns(lag_start) if c != "brand"]
+    reqs = inp.requests.filter(F.col(S.period) == F.lit(week)).select(S.row_id, S.period, *S.pair)
     return reqs.join(features.select(S.row_id, *cols), S.row_id, "left")
 
 
@@ -247,23 +261,35 @@ def score_with(model: boosting.BoostedModel, rows: DataFrame, stats) -> DataFram
     return scored.select(S.row_id, to_demand().alias(S.target))
 
 
-def two_week_forecast(inp: Inputs, scorer, tag: str) -> DataFrame:
-    """Week 10 from actual history, week 11 after feeding week 10's forecasts back.
+@dataclass
+class Forecaster:
+    """A fitted model: ``prepare`` adds what it needs to request rows, ``score`` returns (id, demand)."""
+
+    tag: str
+    score: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+
+
+def weekly_forecast(inp: Inputs, forecaster: Forecaster, weeks: tuple[int, ...] = (10, 11)) -> DataFrame:
+    """(id, demand) of the requests of consecutive weeks, each week's forecasts fed back as history of the next.
 
-    ``scorer(rows, week)`` returns (id, demand) for request rows with features.
-    The week-10 forecasts are stored as history-shaped rows before week 11
-    is built; town counts and prices stay those of actual history.
+    Features are built once a week; the first week's are shared by all
+    forecasters that add nothing to them. Town counts and prices stay those of
+    actual history.
     """
-    spark = inp.spark
-    store = Store(spark)
-    counts, info = stored_town_counts(inp), stored_product_info(inp)
-    key = fingerprint(spark, inp.paths(*ALL_INPUTS), {"forecast": tag})
-    f10 = feat.scoring_features(inp.requests, inp.history, counts, info, week=10)
-    week10 = store.replace(f"forecast_week10_{tag}", key, scorer(f10, 10))
-    fed = store.replace(f"fed_back_{tag}", key, feat.forecasts_as_history(inp.requests, week10, 10))
-    f11 = feat.scoring_features(inp.requests, feat.extend_history(inp.history, fed), counts, info, week=11)
-    week11 = scorer(f11, 11)
-    return week10.select(S.row_id, S.target).unionByName(week11.select(S.row_id, S.target))
+    store, history, parts = Store(inp.spark), inp.history, []
+    for week in weeks:
+        shared = week == weeks[0] and not forecaster.prepare
+        key = fingerprint(inp.spark, inp.paths(*ALL_INPUTS), {"forecast": None if shared else forecaster.tag, "week": week})
+        prepare = forecaster.prepare or (lambda rows: rows)
+        build = lambda: prepare(request_rows(inp, history, week))
+        rows = store.materialize("request_rows", key, build) if shared else store.replace("request_rows", key, build())
+        forecast = store.replace("week_forecast", f"{key}-{forecaster.tag}", forecaster.score(rows).select(S.row_id, S.target))
+        parts.append(forecast)
+        if week != weeks[-1]:
+            fed = store.replace("fed_back", key, feat.forecasts_as_history(inp.requests, forecast, week))
+            history = feat.extend_history(history, fed)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _write_forecast(inp: Inputs, name: str, forecast: DataFrame, params: dict) -> DataFrame:
@@ -275,83 +301,32 @@ def _write_forecast(inp: Inputs, name: str, forecast: DataFrame, params: dict) -
     return ingest.read_forecast_csv(spark, store.publish(name, key, attempt))
 
 
+def tree_forecaster(inp: Inputs, weeks=TRAINING_WEEKS) -> Forecaster:
+    """One global model."""
+    model, _, stats = global_model(inp, weeks=weeks)
+    return Forecaster("global", lambda rows: score_with(model, rows, stats))
+
+
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One global model for weeks 10 and 11, week 10's forecasts fed back as history."""
     inp = load_inputs(spark, data_dir)
-    model, _, stats = global_model(inp)
-
-    def scorer(features, week):
-        return score_with(model, request_rows(inp.requests, features, week, stats), stats)
-
-    return _write_forecast(inp, "recursive_forecast", two_week_forecast(inp, scorer, "global"), {"m": "global"})
-
-
-def cluster_scorer(inp: Inputs):
-    seg, stats, models = cluster_models(inp)
-
-    store = Store(inp.spark)
-    key = fingerprint(inp.spark, inp.paths(*ALL_INPUTS), {"assigned": "cluster"})
+    return _write_forecast(inp, "recursive_forecast", weekly_forecast(inp, tree_forecaster(inp)), {"m": "global"})
 
-    def scorer(features, week):
-        rows = request_rows(inp.requests, features, week, stats)
-        clusters = store.replace(f"scoring_clusters_week{week}", key, seg.assign(rows, [S.row_id]))
-        assigned = rows.join(clusters.select(S.row_id, "cluster"), S.row_id)
-        parts = [
-            score_with(model, assigned.filter(F.col("cluster") == c), stats) for c, (model, _, _) in models.items()
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
 
-    return scorer
+def cluster_forecaster(inp: Inputs, weeks=TRAINING_WEEKS) -> Forecaster:
+    """The model of each request's segment."""
+    seg, stats, models = cluster_models(inp, weeks=weeks)
 
+    def score(rows: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, [score_with(m, rows.filter(F.col("cluster") == c), stats) for c, (m, _, _) in models.items()])
 
-def cluster_forecast_table(inp: Inputs) -> DataFrame:
-    return two_week_forecast(inp, cluster_scorer(inp), "cluster")
+    return Forecaster("cluster", score, lambda rows: seg.assign(rows, rows.columns).select(*rows.columns, "cluster"))
 
 
 def cluster_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-segment models for weeks 10 and 11, week 10's forecasts fed back as history."""
     inp = load_inputs(spark, data_dir)
-    return _write_forecast(inp, "cluster_forecast", cluster_forecast_table(inp), {"m": "cluster"})
-
-
-def backtest_cluster_forecast(spark: SparkSession, data_dir: str, target_week: int = 9) -> DataFrame:
-    """Held-out accuracy of the segmented tree forecast on a week with known demand.
-
-    Scaling, PCA, segments and per-segment models are fitted on the
-    training rows of the two weeks before ``target_week`` only; every row of
-    the target week is then built into a feature row the way training rows
-    are (lags and priors, prices and town counts from earlier weeks), assigned to its segment and
-    scored by that segment's model. One row: rows scored, the forecast's
-    RMSLE, and the RMSLE of the best constant forecast, exp(mean ln(1 +
-    demand)) - 1, whose error is the population deviation of ln(1 + demand).
-    """
-    inp = replace(load_inputs(spark, data_dir), known_until=target_week - 1)
-    weeks = (target_week - 2, target_week - 1)
-    seg, stats, fitted = cluster_models(inp, weeks=weeks)
-    actual = jobs.build_training_table(inp, (target_week,)).filter(F.col(S.target).isNotNull())
-    keyed = actual.withColumn(S.row_id, F.monotonically_increasing_id())
-    key = fingerprint(spark, inp.paths(*TRAIN_INPUTS), {"backtest": target_week})
-    store = Store(spark)
-    rows = store.replace("backtest_rows", key, keyed)
-    assigned = store.replace("backtest_clusters", key, seg.assign(rows, [S.row_id])).select(S.row_id, "cluster")
-    with_cluster = rows.join(assigned, S.row_id)
-    parts = [
-        score_with(model, with_cluster.filter(F.col("cluster") == c), stats).withColumnRenamed(S.target, "forecast")
-        for c, (model, _, _) in fitted.items()
-    ]
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    joined = scored.join(rows.select(S.row_id, S.target), S.row_id)
-    actual_log = F.log1p(F.col(S.target))
-    return joined.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sqrt(F.avg(F.pow(F.log1p("forecast") - actual_log, 2))).alias("rmsle"),
-        F.stddev_pop(actual_log).alias("constant_rmsle"),
-    ).select(F.lit(target_week).alias("week"), "rows", "rmsle", "constant_rmsle")
+    return _write_forecast(inp, "cluster_forecast", weekly_forecast(inp, cluster_forecaster(inp)), {"m": "cluster"})
 
 
 def per_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,10 +340,8 @@ def per_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = training_rows(table.filter(F.col(S.period) == week), stats)
         model, _ = stored_tree_model(spark, rows, _model_key(inp, params, f"week={week}"), params)
 
-        def scorer(features, w, model=model):
-            return score_with(model, request_rows(inp.requests, features, w, stats), stats)
-
-        fc = two_week_forecast(inp, scorer, f"week{week}")
+        forecaster = Forecaster(f"week{week}", lambda rows, model=model: score_with(model, rows, stats))
+        fc = weekly_forecast(inp, forecaster)
         fc = _write_forecast(inp, f"per_week_forecast_{week}", fc, {"m": "per_week", "week": week})
         parts.append(fc.withColumn("train_week", F.lit(week)))
     out = parts[0]
@@ -399,7 +372,7 @@ def blend(a: DataFrame, b: DataFrame, requests: DataFrame, weight: float = 0.5)
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to the final forecast: clustered trees and FTRL blended half and half per id."""
     inp = load_inputs(spark, data_dir)
-    trees = _write_forecast(inp, "cluster_forecast", cluster_forecast_table(inp), {"m": "cluster"})
+    trees = _write_forecast(inp, "cluster_forecast", weekly_forecast(inp, cluster_forecaster(inp)), {"m": "cluster"})
     online = jobs.ftrl_forecast(spark, data_dir)
     return _write_forecast(inp, "ensemble_forecast", blend(trees, online, inp.requests), {"m": "ensemble"})
 

@@ -31,7 +31,9 @@ class Inputs:
         return self.history.filter(F.col("week") <= self.known_until), f"until{self.known_until}"
 
     def paths(self, *names: str) -> list[str]:
-        return src.input_paths(self.data_dir, *names)
+        """What stored results of the named tables depend on: their paths and the last known week, if it is cut."""
+        cut = [] if self.known_until is None else [f"known until {self.known_until}"]
+        return src.input_paths(self.data_dir, *names) + cut
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:

@@ -17,7 +17,7 @@ from compare import duck_for
 from pyspark.sql import functions as F
 
 from panelcast.operators import ftrl, hashing
-from panelcast.plans import jobs, models
+from panelcast.plans import backtests, jobs, models
 from panelcast.plans.reference_sql import REFERENCE_SQL
 from panelcast.plans.tables import load_inputs
 
@@ -373,9 +373,12 @@ def test_inputs_load(spark, sf_small):
 
 
 def test_cluster_forecast_backtest_beats_constant(spark, sf_small):
-    got = models.backtest_cluster_forecast(spark, sf_small).collect()
+    got = backtests.backtest_cluster_forecast(spark, sf_small).collect()
     assert len(got) == 1
     r = got[0]
-    week9 = jobs.build_training_table(load_inputs(spark, sf_small), (9,)).filter(F.col("demand").isNotNull())
-    assert r["week"] == 9 and r["rows"] == week9.count() > 0
+    # Every delivery with demand is scored, also those of depots without a town, which training leaves out.
+    inp = load_inputs(spark, sf_small)
+    week9 = inp.history.filter("week = 9 AND demand IS NOT NULL").count()
+    trained = jobs.build_training_table(inp, (9,)).filter(F.col("demand").isNotNull()).count()
+    assert r["week"] == 9 and r["rows"] == week9 >= trained > 0
     assert r["rmsle"] < r["constant_rmsle"]
