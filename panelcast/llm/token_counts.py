@@ -33,8 +33,8 @@ WORD_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LEADING_SPACE = re.compile(rf"[{SPACE}]*")
-#: Units whose totals a Python worker remembers.
-REMEMBERED_UNITS = 1_000_000
+#: Characters of the units whose totals a Python worker remembers; where words are not spaced, a unit can be a whole text.
+REMEMBERED_CHARS = 16_000_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -63,6 +63,7 @@ class PrefixCounter:
         self.special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
         self.stable: dict[tuple[bytes, bytes], bool] = {}
         self.totals: dict[str, int] = {}
+        self.remembered = 0
         self.previous, self.last, self.counts = b"", [b""], [0]
 
     def merge(self, word: bytes) -> list[bytes]:
@@ -120,24 +121,39 @@ class PrefixCounter:
         """The token count at each prefix of a unit, in bytes."""
         lead = LEADING_SPACE.match(unit)[0]
         counts = self.word_counts(lead.encode()) if lead else []
-        body = unit[len(lead) :]
-        if not body:
-            return counts
-        if "'" in body or self.special.search(body):
-            for end in range(len(lead) + 1, len(unit) + 1):
-                counts += [self._direct(unit[:end])] * len(unit[end - 1].encode())
-            return counts
-        words = WORD_PATTERN.findall(unit)
-        before, seen = 0, 0
-        for word in words:
-            inside = self.word_counts(word.encode())
+        before, seen, at = 0, 0, 0
+
+        def add(inside: list[int]) -> None:
+            nonlocal seen
             for count in inside:
                 seen += 1
                 if seen > len(counts):
-                    counts.append(before + count)
-            before += inside[-1]
+                    counts.append(count)
+
+        for special in [*self.special.finditer(unit), None]:
+            words, last = WORD_PATTERN.findall(unit[at : special.start() if special else len(unit)]), 0
+            for word in words:
+                inside = self._growing_word(word)
+                add([before + count for count in inside])
+                last = inside[-1]
+                before += last
+            if special:
+                # Until it is complete, a special token is plain text that may lengthen the word before it.
+                word, name = words[-1] if words else "", special[0]
+                for end in range(1, len(name)):
+                    grown = sum(self.word_counts(w.encode())[-1] for w in WORD_PATTERN.findall(word + name[:end]))
+                    add([before - last + grown] * len(name[end - 1].encode()))
+                before += 1
+                add([before] * len(name[-1].encode()))
+                at = special.end()
         return counts
 
+    def _growing_word(self, word: str) -> list[int]:
+        """The token count at each prefix of a word; a contraction such as 're is two words until it is complete."""
+        if word[0] != "'" or not word[1:].isalpha():
+            return self.word_counts(word.encode())
+        return [sum(self.word_counts(w.encode())[-1] for w in WORD_PATTERN.findall(word[:end])) for end in range(1, len(word) + 1)]
+
     def _direct(self, text: str) -> int:
         """The count of a text whose words may change as it grows: contractions and special tokens."""
         plain = self.special.split(text)
@@ -152,10 +168,12 @@ class PrefixCounter:
         """The units of each text; the totals of all of them are known afterwards."""
         units = [UNIT.findall(text) for text in texts]
         known = self.totals
-        if len(known) > REMEMBERED_UNITS:
+        if self.remembered > REMEMBERED_CHARS:
             known.clear()
+            self.remembered = 0
         for unit in sorted({u for line in units for u in line if u not in known}):
             known[unit] = self.total(unit)
+            self.remembered += len(unit)
         return units
 
     def unit_totals(self, units: list[str]) -> np.ndarray:
@@ -192,7 +210,7 @@ def prefix_counter(path: str) -> PrefixCounter:
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: bytes, tokens, whether it has more than `limit` tokens, and the bytes that fit within `limit`.
 
-    A null text counts as empty. `vocabulary` is the path of a byte-level
+    A null text counts as empty, and repeated rows are counted alike. `vocabulary` is the path of a byte-level
     tokenizer file that every executor can read.
     """
 

@@ -1,12 +1,15 @@
 """Chat transcripts as canonical turns: who speaks is found by a hidden Markov model.
 
 Transcripts name speakers in many ways, or not at all. Every row is cut where a
-line begins with a speaker marker ("User:", "### Assistant", "<|system|>").
-Each part gives the model an observation: the marker, or else the row's own
-speaker label, and features of its text (a question, its length, the first of
-its conversation). Transitions and text features are counted by Spark over
-turns whose label is clear; the Viterbi path gives the role of every part, so
-missing or odd labels are filled in from the turns around them.
+line looks like a speaker marker ("User:", "### Assistant", "<|system|>"). Such a
+line may be ordinary text, as in "Model: Golf", so each part is in one of two
+kinds of states: it begins a turn of some role, or it goes on with the turn before
+it. Rows with a clear label of their own rarely hold further turns. A part gives the
+model an observation: the marker, or else the row's label, and features of its
+text (a question, its length). Transitions and text features are counted by Spark
+over turns whose label is clear; the Viterbi path gives the kind and role of every
+part, so missing or odd labels are filled in from the turns around them. Only
+markers that begin a turn are left out of its text; all other text is kept.
 
 A long conversation is decoded in blocks of rows, numbered by a distributed sort,
 so missing or repeated turn numbers do not make a block larger. Each block also
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,8 @@ MARKER = re.compile(
 )
 #: How often a marker names the true speaker.
 MARKER_TRUST = 0.98
+#: How often a line that looks like a marker begins a turn: in rows with a clear label, and in others.
+BEGINS_TURN = (0.02, 0.9)
 #: Rows of a block, and those that it reads beyond each end.
 BLOCK_ROWS = 1024
 OVERLAP_ROWS = 64
@@ -46,17 +52,23 @@ OVERLAP_ROWS = 64
 FEATURES = 8
 
 
-def split_turns(text: str | None) -> list[tuple[int, str]]:
-    """The parts of a row: (role that the marker names or -1, text). A row without markers is one part."""
-    text = text or ""
-    marks = list(MARKER.finditer(text))
-    if not marks:
-        return [(-1, text.strip())]
-    parts = [(-1, text[: marks[0].start()].strip())] if text[: marks[0].start()].strip() else []
-    for mark, after in zip(marks, [*marks[1:], None]):
-        name = next(g for g in mark.groups() if g)
-        parts.append((ROLE_OF[name.lower()], text[mark.end() : after.start() if after else len(text)].strip()))
-    return parts
+@dataclass
+class Part:
+    """A stretch of a row: where it begins, where its text begins after a marker, and the role that the marker names or -1."""
+
+    start: int
+    text: int
+    end: int
+    marker: int = -1
+
+
+def split_row(text: str, label: int = -1) -> list[Part]:
+    """The parts of a row. The first begins a turn, with a marker only if the row's label does not name another role."""
+    marks = [(m.start(), m.end(), ROLE_OF[next(g for g in m.groups() if g).lower()]) for m in MARKER.finditer(text)]
+    if not marks or text[: marks[0][0]].strip() or label not in (-1, marks[0][2]):
+        marks = [(0, 0, -1), *[m for m in marks if m[0] > 0]]
+    ends = [start for start, _, _ in marks[1:]] + [len(text)]
+    return [Part(start, after, end, role) for (start, after, role), end in zip(marks, ends)]
 
 
 def text_feature(text: str) -> int:
@@ -74,23 +86,49 @@ class TurnModel:
     def __init__(self, first: np.ndarray, moves: np.ndarray, features: np.ndarray):
         self.first, self.moves, self.features = (np.log((x + 1) / (x + 1).sum(axis=-1, keepdims=True)) for x in (first, moves, features))
 
-    def roles(self, markers: np.ndarray, features: np.ndarray, from_start: bool) -> np.ndarray:
-        """The Viterbi path over the parts of a conversation."""
+    def path(self, named: np.ndarray, features: np.ndarray, begins: np.ndarray, from_start: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The Viterbi path over the parts of a conversation: each one's role, and whether it begins a turn.
+
+        named: the role that a marker or label names, or -1. begins: the probability that a part begins a turn.
+        """
+        n = len(ROLES)
         seen = self.features[:, features].T.copy()
-        named = markers >= 0
-        seen[named] += np.log((1 - MARKER_TRUST) / (len(ROLES) - 1))
-        seen[named, markers[named]] += np.log(MARKER_TRUST) - np.log((1 - MARKER_TRUST) / (len(ROLES) - 1))
-        best = seen[0] + (self.first if from_start else 0)
-        came = np.zeros((len(seen), len(ROLES)), np.int64)
+        known = named >= 0
+        seen[known] += np.log((1 - MARKER_TRUST) / (n - 1))
+        seen[known, named[known]] += np.log(MARKER_TRUST) - np.log((1 - MARKER_TRUST) / (n - 1))
+        # States 0 to 2 begin a turn; 3 to 5 go on with one, where the text says nothing about the role.
+        usual = np.log(np.exp(self.features).mean(axis=0))[features][:, None]
+        with np.errstate(divide="ignore"):
+            seen = np.hstack([seen + np.log(begins)[:, None], np.repeat(usual + np.log(1 - begins)[:, None], n, axis=1)])
+        stay = np.where(np.eye(n) > 0, 0.0, -np.inf)
+        moves = np.hstack([np.tile(self.moves, (2, 1)), np.tile(stay, (2, 1))])
+        best = seen[0] + (np.tile(self.first, 2) if from_start else 0)
+        came = np.zeros((len(seen), 2 * n), np.int64)
         for t in range(1, len(seen)):
-            paths = best[:, None] + self.moves
+            paths = best[:, None] + moves
             came[t] = paths.argmax(axis=0)
             best = paths.max(axis=0) + seen[t]
-        path = np.empty(len(seen), np.int64)
-        path[-1] = best.argmax()
+        states = np.empty(len(seen), np.int64)
+        states[-1] = best.argmax()
         for t in range(len(seen) - 1, 0, -1):
-            path[t - 1] = came[t, path[t]]
-        return path
+            states[t - 1] = came[t, states[t]]
+        return states % n, states < n
+
+    def turns(self, rows: list[tuple[str, str | None]], from_start: bool) -> list[list[tuple[int, str]]]:
+        """The turns (role, text) of each row (text, label) of a conversation."""
+        labels = [_role_of_label(label) for _, label in rows]
+        parts = [(i, part, at == 0) for i, (text, _) in enumerate(rows) for at, part in enumerate(split_row(text, labels[i]))]
+        named = np.array([part.marker if part.marker >= 0 else labels[i] for i, part, _ in parts])
+        features = np.array([text_feature(rows[i][0][part.text : part.end].strip()) for i, part, _ in parts])
+        begins = np.array([1.0 if first else BEGINS_TURN[labels[i] < 0] for i, _, first in parts])
+        found: list[list[tuple[int, int, int]]] = [[] for _ in rows]
+        for (i, part, _), role, begin in zip(parts, *self.path(named, features, begins, from_start)):
+            if begin:
+                found[i].append((role, part.text, part.end))
+            else:
+                role, start, _ = found[i][-1]
+                found[i][-1] = role, start, part.end
+        return [[(role, rows[i][0][start:end].strip()) for role, start, end in turns] for i, turns in enumerate(found)]
 
 
 def _rows(turns: DataFrame) -> DataFrame:
@@ -180,7 +218,8 @@ def format_turns(turns: DataFrame, model: TurnModel) -> DataFrame:
     """One row per recovered turn: conv_id, turn and part (a row may hold several), role, and the canonical text.
 
     A conversation's canonical form is its rendered turns in order of turn and
-    part. Equal turn numbers are ordered by their text. A null text is empty.
+    part. Equal turn numbers are ordered by their text, and repeated rows are
+    turns of their own. A null text is empty.
     """
     shared = turns.sparkSession.sparkContext.broadcast(model)
     block, within = F.floor(F.col("number") / BLOCK_ROWS), F.col("number") % BLOCK_ROWS
@@ -198,13 +237,11 @@ def format_turns(turns: DataFrame, model: TurnModel) -> DataFrame:
     def run(batches):
         out = []
         for rows in _groups(batches):
-            parts = [(row, i, *part) for row in rows for i, part in enumerate(split_turns(row["text"]))]
-            markers = np.array([mark if mark >= 0 else _role_of_label(row["role"]) for row, _, mark, _ in parts])
             from_start = rows[0]["number"] == 0 and rows[0]["turn"] in (None, 0)
-            path = shared.value.roles(markers, np.array([text_feature(p[3]) for p in parts]), from_start)
-            for (row, i, _, text), state in zip(parts, path):
+            found = shared.value.turns([(row["text"] or "", row["role"]) for row in rows], from_start)
+            for row, turns in zip(rows, found):
                 if row["own"] == row["block"]:
-                    out.append((row["conv_id"], row["turn"], i, ROLES[state], render(ROLES[state], text)))
+                    out += [(row["conv_id"], row["turn"], i, ROLES[role], render(ROLES[role], text)) for i, (role, text) in enumerate(turns)]
             if len(out) > 2000:
                 yield _batch(out)
                 out = []

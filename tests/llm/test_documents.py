@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -174,6 +175,17 @@ def test_a_phrase_in_many_texts_does_not_crowd_one_key(spark, monkeypatch):
     assert max(r["n"] for r in cut_outs.groupBy("bucket").agg(F.countDistinct("string").alias("n")).collect()) <= substring_dedup.CROWD
 
 
+def test_a_long_stretch_with_an_apostrophe_is_counted_in_seconds(tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    library, counter = Tokenizer.from_file(path), token_counts.PrefixCounter(path)
+    pick = random.Random(9)
+    text = "it's" + "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(60_000)) + "<|endoftext|>they're"
+    started = time.process_time()
+    counts = counter.prefix_counts(text)
+    assert time.process_time() - started < 20
+    assert counts[-1] == len(library.encode(text).ids) and counts[3] == len(library.encode("it's").ids)
+
+
 def test_token_counts_at_every_prefix(tokenizer_dir):
     from tokenizers import Tokenizer
 

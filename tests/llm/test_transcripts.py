@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+
+import numpy as np
+
 from panelcast.llm import transcripts
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -12,11 +17,43 @@ def labelled(spark, n=40):
     return spark.createDataFrame([(c, t, roles[t], "What is it?" if roles[t] == "user" else "It is a long answer. " * 9) for c in range(n) for t in range(5)], SCHEMA)
 
 
-def test_markers_split_a_transcript():
-    parts = transcripts.split_turns("Intro\nUser: hello\nthere\nAssistant: hi\n### Human\nbye")
-    assert parts == [(-1, "Intro"), (1, "hello\nthere"), (2, "hi"), (1, "bye")]
-    assert transcripts.split_turns("The user: not a marker here") == [(-1, "The user: not a marker here")]
-    assert transcripts.split_turns(None) == [(-1, "")]
+def test_markers_split_a_transcript(spark):
+    model = transcripts.fit_turn_model(labelled(spark))
+    (turns,) = model.turns([("Intro\nUser: hello\nthere\nAssistant: hi\n### Human\nbye", None)], True)
+    assert turns[1:] == [(1, "hello\nthere"), (2, "hi"), (1, "bye")] and turns[0][1] == "Intro"
+    assert [text for _, text in model.turns([("The user: not a marker here", None)], True)[0]] == ["The user: not a marker here"]
+    assert [text for _, text in model.turns([("", None)], True)[0]] == [""]
+
+
+def test_lines_that_look_like_markers_stay_in_labelled_rows(spark):
+    model = transcripts.fit_turn_model(labelled(spark))
+    rows = [("My car:\nModel: Golf\nClient: ACME", "user"), ("Client: ACME drives it.\nAnswer: yes", "assistant"), ("User: thanks", "user")]
+    assert model.turns(rows, True) == [[(1, rows[0][0])], [(2, rows[1][0])], [(1, "thanks")]]
+
+
+def test_path_equals_a_search_over_all_paths(spark):
+    model, n = transcripts.fit_turn_model(labelled(spark)), len(transcripts.ROLES)
+    pick = random.Random(6)
+    for _ in range(30):
+        size = pick.randint(1, 5)
+        named = np.array([pick.choice([-1, -1, 0, 1, 2]) for _ in range(size)])
+        features = np.array([pick.randrange(transcripts.FEATURES) for _ in range(size)])
+        begins = np.array([1.0] + [pick.choice([1.0, 0.02, 0.9]) for _ in range(size - 1)])
+
+        def weight(roles, begin):
+            total = model.first[roles[0]]
+            for t, (role, new) in enumerate(zip(roles, begin)):
+                if not new:
+                    if t == 0 or role != roles[t - 1] or begins[t] == 1:
+                        return -np.inf
+                    total += np.log(np.exp(model.features[:, features[t]]).mean()) + np.log(1 - begins[t])
+                    continue
+                trust = 0 if named[t] < 0 else np.log(transcripts.MARKER_TRUST if named[t] == role else (1 - transcripts.MARKER_TRUST) / (n - 1))
+                total += model.features[role, features[t]] + trust + np.log(begins[t]) + (model.moves[roles[t - 1], role] if t else 0)
+            return total
+
+        best = max(weight(r, b) for r in product(range(n), repeat=size) for b in product([True, False], repeat=size))
+        assert np.isclose(weight(*model.path(named, features, begins, True)), best)
 
 
 def test_missing_labels_are_filled_in(spark):
