@@ -176,6 +176,8 @@ def test_a_phrase_in_many_texts_does_not_crowd_one_key(spark, monkeypatch):
 
 
 def test_a_long_stretch_with_an_apostrophe_is_counted_in_seconds(tokenizer_dir):
+    from tokenizers import Tokenizer
+
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     library, counter = Tokenizer.from_file(path), token_counts.PrefixCounter(path)
     pick = random.Random(9)
@@ -248,7 +250,9 @@ def test_word_statistics():
 
 
 def test_smoothed_probabilities_add_up():
-    counts = np.bincount(quality.packed_ngrams(b"the cat sat on the mat and the rat ran at the cat " * 3), minlength=quality.SYMBOLS**4)
+    codes = quality.code_points("the cat sat on the mat and the rat ran at the cat " * 3)
+    alphabet = quality.Languages({}, {"en": (np.arange(97, 117), np.arange(7, 27))}, []).alphabet("en")
+    counts = np.bincount(quality.packed_ngrams(codes, alphabet), minlength=quality.SYMBOLS**4)
     model = quality.NgramModel.estimate(counts)
     sums = (2.0 ** model.log_probabilities(np.arange(quality.SYMBOLS**4)).astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1)
     assert sums == pytest.approx(np.ones(len(sums)), abs=1e-4)
@@ -313,3 +317,59 @@ def test_symbol_probabilities_add_up():
     model = language_model.BilinearModel(np.ones(language_model.SYMBOLS))
     near, far, normaliser = model.tables
     assert np.exp(near[5] + far[9] - normaliser[9, 5]).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_each_language_has_its_own_band_in_any_script(spark):
+    """Prose is made of a small vocabulary for each language; noise shuffles the letters of all its words."""
+    pick = random.Random(11)
+    scripts = {"Cyrillic": "абвгдежзийклмнопрстуфхцчшщыьэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω", "Han": "".join(map(chr, range(0x4E00, 0x5A00)))}
+    rows, noise = [], set()
+    for i in range(40):
+        letters = scripts[list(scripts)[i % 3]]
+        vocabulary = ["".join(pick.choices(letters, k=pick.randint(2, 7))) for _ in range(60)]
+        for _ in range(25):
+            rows.append((len(rows), f"l{i}", " ".join(pick.choices(vocabulary, k=200))))
+        noise.add(len(rows))
+        rows.append((len(rows), f"l{i}", " ".join("".join(pick.choices(letters, k=pick.randint(2, 7))) for _ in range(200))))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").repartition(4)
+    kept = {r["doc_id"] for r in quality.quality_verdicts(docs).where("kept").collect()}
+    assert not kept & noise and len(kept) >= 0.97 * (len(rows) - len(noise))
+    assert quality.perplexity_bands(quality.text_statistics(docs, quality.fit_languages(docs))).count() == 40
+
+
+def test_smoothed_probabilities_equal_a_plain_computation():
+    """Modified Kneser-Ney by dictionaries over a short text."""
+    pick = random.Random(12)
+    symbols = [pick.choice([0, 7, 7, 8, 9, 10]) for _ in range(400)]
+    padded = [0] * 3 + symbols
+    grams = Counter(tuple(padded[i : i + 4]) for i in range(len(symbols)))
+    orders = [grams]
+    while len(next(iter(orders[0]))) > 1:
+        orders.insert(0, Counter(g[1:] for g in orders[0]))
+
+    def discounts(table):
+        n = [sum(v == k for v in table.values()) for k in (1, 2, 3, 4)]
+        base = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        return [min(k, max(0.1, k - (k + 1) * base * n[k] / n[k - 1])) if n[k - 1] else 0.5 for k in (1, 2, 3)]
+
+    cuts = [discounts(t) for t in orders]
+
+    def probability(gram):
+        if not gram:
+            return 1 / quality.SYMBOLS
+        table, cut = orders[len(gram) - 1], cuts[len(gram) - 1]
+        after = {g: n for g, n in table.items() if g[:-1] == gram[:-1]}
+        if not after:
+            return probability(gram[1:])
+        total = sum(after.values())
+        held = sum(cut[min(n, 3) - 1] for n in after.values()) / total
+        n = after.get(gram, 0)
+        return max(0, n - (cut[min(n, 3) - 1] if n else 0)) / total + held * probability(gram[1:])
+
+    pack = lambda gram: sum(s * quality.SYMBOLS ** (3 - i) for i, s in enumerate(gram))
+    counts = np.zeros(quality.SYMBOLS**4, np.int64)
+    for gram, n in grams.items():
+        counts[pack(gram)] = n
+    asked = [*grams, (7, 7, 7, 31), (1, 2, 3, 4), (9, 9, 9, 9), (1, 2, 3, 7)]
+    got = quality.NgramModel.estimate(counts).log_probabilities(np.array([pack(g) for g in asked]))
+    assert np.allclose(got, np.log2([probability(g) for g in asked]), atol=1e-4)
