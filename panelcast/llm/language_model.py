@@ -21,7 +21,7 @@ Words are identified by a 64-bit hash.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +43,9 @@ NOISE = 64
 BATCH = 1024
 ROUNDS = 2
 RATE = 0.1
-#: Different words that a task counts, or a worker remembers, before it starts afresh.
+#: Different words that a task counts, or a worker remembers, before it starts afresh, and their bytes: without spaces, a word can be a whole text.
 HELD_WORDS = 600_000
+HELD_BYTES = 32_000_000
 LN10 = float(np.log(10))
 
 
@@ -52,9 +53,14 @@ def word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
+@cache
+def _ending_class(ending: bytes) -> int:
+    return 1 + OWN_WORDS + xxhash.xxh32_intdigest(ending) % CLASSES
+
+
 def word_class(word: bytes) -> int:
     """The class of a word outside the frequent ones: a hash of its last two bytes."""
-    return 1 + OWN_WORDS + xxhash.xxh32_intdigest(word[-2:]) % CLASSES
+    return _ending_class(word[-2:])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -92,9 +98,10 @@ class WordTable:
         self.words, self.counts, self.places = words[order], counts[order], order.astype(np.int32)
         self.class_totals, self.texts, self.tokens, self.types = class_totals, texts, tokens, types
         self.known: dict[bytes, int] = {}
+        self.held_bytes = 0
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"known": {}, "held_bytes": 0}
 
     def _codes(self, words: list[bytes]) -> list[int]:
         """Per word, its symbol and, from bit 10 on, its place in the table plus 1, or 0."""
@@ -111,9 +118,11 @@ class WordTable:
         """The words of each lower-cased text and their codes."""
         lines = [t.lower().split() for t in texts]
         known = self.known
-        if len(known) > HELD_WORDS:
+        if len(known) > HELD_WORDS or self.held_bytes > HELD_BYTES:
             known.clear()
+            self.held_bytes = 0
         new = list({w for line in lines for w in line if w not in known})
+        self.held_bytes += sum(map(len, new))
         if new:
             known.update(zip(new, self._codes(new)))
         return lines, [np.fromiter(map(known.__getitem__, line), np.int64, len(line)) for line in lines]
@@ -223,19 +232,13 @@ def fit_words(counts: DataFrame, texts: int) -> WordTable:
     return WordTable(words, numbers, totals, texts, (sizes["tokens"] or 0) + texts, sizes["types"] + (texts > 0))
 
 
-def fit_model(texts: DataFrame, table: WordTable, rounds: int = ROUNDS, seed: int = 0) -> BilinearModel:
-    """Train on all texts (one column): each task on its own, averaging the parameters after each round."""
-    model = BilinearModel(table.class_totals, seed)
-    context = texts.sparkSession.sparkContext
-    words = context.broadcast(table)
-
-    def encode(batches):
-        for batch in batches:
-            for piece in pieces(batch, 0):
-                streams = [symbol_stream(c) for c in words.value.encode(utf8(piece.column(0)))[1]]
-                yield pa.RecordBatch.from_arrays([pa.array([s.astype("<u2").tobytes() for s in streams], pa.binary())], names=["symbols"])
+def fit_model(streams: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, seed: int = 0) -> BilinearModel:
+    """Train on all symbol streams (one column): each task on its own, averaging the parameters after each round.
 
-    streams = map_arrow(texts, [F.col(texts.columns[0])], encode, "symbols binary").checkpoint()
+    Every round reads the streams, so they should be stored.
+    """
+    model = BilinearModel(frequency, seed)
+    context = streams.sparkSession.sparkContext
     for turn in range(rounds):
         shared = context.broadcast(model)
 
@@ -272,40 +275,51 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Per document: tokens (words and the end), those seen in training, the
     training tokens, the log10 probability under single-word counts with 1
     added, and the model's. A null text counts as empty: one token, the end.
+    Repeated rows are scored alike. Each text is cut into words once to count them
+    and once to look them up.
     """
     training = docs.where(~held_out).select(text_col)
     counts = count_words(training).checkpoint()
     table = fit_words(counts, training.count())
-    model = fit_model(training, table)
     context = docs.sparkSession.sparkContext
-    words, shared = context.broadcast(table), context.broadcast(model)
+    words = context.broadcast(table)
 
-    def run(batches):
-        table, model = words.value, shared.value
-        class_logs, end_log = np.log(table.class_totals), np.log10(table.texts + 1)
+    def encode(batches):
+        table = words.value
+        class_logs, end_log = np.log10(table.class_totals), np.log10(table.texts + 1)
         own_logs = np.log10(np.concatenate([[1], table.counts + 1]))
         for batch in batches:
             for piece in pieces(batch, 0):
                 rows = []
                 for line, codes in zip(*table.encode(utf8(piece.column(0)))):
-                    places, symbols = codes >> 10, symbol_stream(codes)
-                    in_class = codes & 1023
-                    in_class = in_class[in_class > OWN_WORDS]
-                    score = (model.log_probabilities(symbols).sum(dtype=np.float64) - class_logs[in_class].sum()) / LN10
-                    logs = own_logs[places]
-                    shares = logs[(codes & 1023) > OWN_WORDS].sum()
+                    places, symbols = codes >> 10, codes & 1023
+                    logs, classed = own_logs[places], symbols > OWN_WORDS
+                    shares = logs[classed].sum() - class_logs[symbols[classed]].sum()
                     rare = [word_hash(line[i]) for i in np.flatnonzero(places == 0).tolist()]
                     known = int((places > 0).sum()) + (table.texts > 0)
-                    rows.append((len(line) + 1, known, float(logs.sum() + end_log), float(score + shares), rare))
-                types = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())
+                    stream = symbol_stream(codes).astype("<u2").tobytes()
+                    rows.append((len(line) + 1, known, float(logs.sum() + end_log), float(shares), rare, stream))
+                types = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.binary()
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([*piece.columns[1:], *columns], names=names)
 
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"]
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "shares", "rare", "symbols"]
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, shares double, rare array<long>, symbols binary"
     columns = [F.col(text_col), F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out")]
-    scored = map_arrow(docs, columns, run, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = scored.select("row", F.explode("rare").alias("word"))
+    encoded = map_arrow(docs, columns, encode, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    shared = context.broadcast(fit_model(encoded.where(~F.col("held_out")).select("symbols"), table.class_totals))
+
+    def score(batches):
+        for batch in batches:
+            streams = [np.frombuffer(s, "<u2").astype(np.int64) for s in batch.column(0).to_pylist()]
+            sums = [float(shared.value.log_probabilities(s).sum(dtype=np.float64)) / LN10 for s in streams]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sums, pa.float64())], names=kept + ["model"])
+
+    kept = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "shares"]
+    scored = encoded.select("symbols", *kept).mapInArrow(
+        score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, shares double, model double"
+    )
+    rare = encoded.select("row", F.explode("rare").alias("word"))
     found = rare.join(counts.select("word", "n"), "word").groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count("*").alias("found"))
     logs = F.coalesce("logs", F.lit(0.0))
     all_tokens = float(np.log10(table.tokens + table.types + 1))
@@ -316,5 +330,5 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(table.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + logs - F.col("n_tokens") * F.lit(all_tokens)).alias("base_score"),
-        (F.col("score") + logs).alias("score"),
+        (F.col("model") + F.col("shares") + logs).alias("score"),
     )
