@@ -137,16 +137,16 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def fit_network(labelled: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text", seed: int = 0) -> ByteNetwork:
     """A network for the languages of the labelled documents; rows without text or language teach nothing."""
-    lang = F.col(lang_col).cast("string")
-    ids = labelled.where(lang.isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("sample_id"), lang.alias("sample_lang"))
+    labelled = labelled.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    ids = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").alias("sample_id"), F.col("lang").alias("sample_lang"))
     order = F.xxhash64(F.lit(seed), "sample_id")
     place = F.row_number().over(Window.partitionBy("sample_lang").orderBy(order, "sample_id"))
     sample = ids.withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE).orderBy("place", "sample_lang").limit(DOCS_TO_LEARN)
     chosen = F.broadcast(sample.select("sample_id").distinct())  # DOCS_TO_LEARN rows at most
     # Enough bytes for the windows, spread over the text, so that long documents don't fill the sample.
-    step = F.greatest(F.lit(1), F.ceil(F.length(text_col) / WINDOWS_TO_LEARN)).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_TO_LEARN - 1)), lambda i: F.substring(F.col(text_col), i * step + 1, F.lit(WINDOW)))
-    rows = labelled.join(chosen, F.col(id_col).eqNullSafe(F.col("sample_id"))).where(lang.isNotNull()).select(lang, parts).limit(DOCS_TO_LEARN).collect()
+    step = F.greatest(F.lit(1), F.ceil(F.length("text") / WINDOWS_TO_LEARN)).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_TO_LEARN - 1)), lambda i: F.substring(F.col("text"), i * step + 1, F.lit(WINDOW)))
+    rows = labelled.join(chosen, F.col("doc_id").eqNullSafe(F.col("sample_id"))).where("lang IS NOT NULL").select("lang", parts).limit(DOCS_TO_LEARN).collect()
     rows = sorted((name, tuple(p or "" for p in texts)) for name, texts in rows)
     languages = sorted({name for name, _ in rows})
     network = ByteNetwork(languages, seed)

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.texts import map_arrow, pieces, utf8, words
+from panelcast.llm.texts import map_arrow, pieces, unnamed, utf8, words
 
 SEGMENT_BITS = (22, 21, 21)
 #: The keys cover up to this many differing bits.
@@ -253,5 +253,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BI
     """
     found = _components(fingerprints(docs, shingle, id_col, text_col, text_hash=True).checkpoint(), most_bits)
     dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_text")).distinct()
-    same = (F.col(id_col) == F.col("dropped_id")) & (_text_hash(text_col) == F.col("dropped_text"))
-    return docs.join(dropped, same, "left_anti")
+    rows, _ = unnamed(docs)
+    id_at, text_at = (f"c{docs.columns.index(c)}" for c in (id_col, text_col))
+    same = (F.col(id_at) == F.col("dropped_id")) & (_text_hash(text_at) == F.col("dropped_text"))
+    return rows.join(dropped, same, "left_anti").toDF(*docs.columns)

@@ -29,4 +29,4 @@ def odd_documents(spark):
         (None, "a row without an id", "en", None, None),
         (9, "can't <|endoftext|> stop \x00 here", "en", "a", None),
     ]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, kept string").selectExpr("*", "1 AS score", "2 AS c0", "3 AS copies", "4 AS place")
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, kept string").selectExpr("*", "1 AS score", "2 AS c0", "3 AS copies", "4 AS place", "5 AS dropped_id", "6 AS dropped_text", "7 AS sample_id", "8 AS term")
