@@ -2,15 +2,21 @@
 
 The model predicts the next word from the two words before it: the score of a
 word is the product of its vector with the sum of two context vectors, plus its
-own bias. It works on a fixed number of symbols: the end of a text, the most
-frequent words, and classes of all other words by their last letters. A word of
-a class then has its smoothed share of the class, so every word, also one never
-seen, has a probability, and all add up to one.
+own bias. So that normalising stays affordable with a vocabulary that grows with
+the corpus, this happens in two steps. The first predicts a symbol: the end of a
+text, one of the most frequent words, or a class of other words by their last
+letters. The second predicts the word within its class from the symbol before it;
+every class has a model of its own, with a vector for each of its words. Words
+beyond the shared table, also those never seen, have their smoothed share of the
+class, so every word has a probability, and all add up to one.
 
 * Words are counted by Spark over all training texts.
 * Every task trains on its own texts with noise-contrastive estimation; Spark
   averages the parameters, and the next round starts from the average. All
   training texts take part, and only parameters travel.
+* The models within the classes learn from counts of neighbours, which Spark adds
+  up over all training texts. With the counts known, noise-contrastive estimation
+  can use the expected number of noise words in place of drawn ones.
 * The scores of all symbol pairs, and the normaliser of every context, come
   from batched matrix products made once. Scoring looks them up.
 * Counts of frequent words go to every task. The words beyond them are looked
@@ -35,7 +41,7 @@ from panelcast.llm.texts import map_arrow, pieces, utf8
 SYMBOLS = 1024
 CLASSES = 128
 OWN_WORDS = SYMBOLS - CLASSES - 1
-#: Frequent words whose counts every task holds: 20 bytes each.
+#: Words whose counts and vectors every task holds: 84 bytes each.
 SHARED_WORDS = 250_000
 VECTOR = 16
 #: Noise words that a batch of words is told apart from.
@@ -46,6 +52,14 @@ RATE = 0.1
 #: Different words that a task counts, or a worker remembers, before it starts afresh, and their bytes: without spaces, a word can be a whole text.
 HELD_WORDS = 600_000
 HELD_BYTES = 32_000_000
+#: The models within the classes: steps, their size, and how strongly vectors are held near zero.
+CLASS_STEPS = 20
+CLASS_RATE = 0.2
+CLASS_PRIOR = 3.0
+#: A word seen less often shares its vector with the other rare words of its class.
+OWN_VECTOR = 5
+#: Pairs of a symbol and a word that a class model looks at together.
+CLASS_CELLS = 1_000_000
 LN10 = float(np.log(10))
 
 
@@ -128,9 +142,18 @@ class WordTable:
         return lines, [np.fromiter(map(known.__getitem__, line), np.int64, len(line)) for line in lines]
 
 
-def symbol_stream(codes: np.ndarray) -> np.ndarray:
-    """The symbols of a text with an end before and after it; the first word sees two ends."""
-    return np.concatenate([[0, 0], codes & 1023, [0]])
+def code_stream(codes: np.ndarray) -> bytes:
+    """The codes of a text with an end before and after it; the first word sees two ends."""
+    return np.concatenate([[0, 0], codes, [0]]).astype("<u4").tobytes()
+
+
+def read_codes(stream: bytes) -> np.ndarray:
+    return np.frombuffer(stream, "<u4").astype(np.int64)
+
+
+def classed_words(codes: np.ndarray) -> np.ndarray:
+    """Where the words stand that have a vector within a class."""
+    return np.flatnonzero((codes & 1023 > OWN_WORDS) & (codes >> 10 > 0))
 
 
 def _groups(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,6 +238,108 @@ class BilinearModel:
         return near[one, word] + far[two, word] - normaliser[two, one]
 
 
+def count_neighbours(streams: DataFrame) -> DataFrame:
+    """How often each word of a class (its code) follows each symbol, over all code streams (one column)."""
+
+    def run(batches):
+        for batch in batches:
+            for piece in pieces(batch, 0):
+                codes = read_codes(b"".join(piece.column(0).to_pylist()))
+                at = classed_words(codes)
+                pairs, n = np.unique(codes[at] << 10 | codes[at - 1] & 1023, return_counts=True)
+                columns = [pa.array(pairs >> 10), pa.array((pairs & 1023).astype(np.int32)), pa.array(n.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["code", "before", "n"])
+
+    return streams.mapInArrow(run, "code long, before int, n long").groupBy("code", "before").agg(F.sum("n").alias("n"))
+
+
+def fit_class(word: np.ndarray, before: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The model within one class, from counts n of (word, symbol before); words are numbered from 0.
+
+    Returns word vectors, context vectors of all symbols and their normalisers. A
+    word's smoothed share of the class, times exp(product of vectors - normaliser),
+    is its probability after the symbol. Rare words share one vector. Symbols never
+    seen before the class leave the shares as they are. Memory is bounded by the
+    words of the class.
+    """
+    counts = np.bincount(word, n)
+    _, member = np.unique(np.where(counts < OWN_VECTOR, -1, np.arange(len(counts))), return_inverse=True)
+    share = np.bincount(member, counts + 1)
+    share = (share / share.sum()).astype(np.float32)
+    order = np.argsort(before, kind="stable")
+    word, before, n = member[word[order]], before[order], n[order]
+    total = np.bincount(before, n, SYMBOLS).astype(np.float32)
+    vectors = np.random.default_rng(0).normal(0, 0.1, (len(share), VECTOR)).astype(np.float32)
+    contexts = np.zeros((SYMBOLS, VECTOR), np.float32)
+    vectors[:, 0], contexts[:, 0] = 0, 1
+    seen = np.flatnonzero(total)
+    blocks = []
+    for rows in np.array_split(seen, min(len(seen), 1 + len(seen) * len(share) // CLASS_CELLS)):
+        part = slice(*np.searchsorted(before, [rows[0], rows[-1] + 1]))
+        cells, at = np.unique(np.searchsorted(rows, before[part]) * len(share) + word[part], return_inverse=True)
+        expected = np.outer(total[rows], share).ravel()[cells]
+        blocks.append((rows, cells, (np.bincount(at, n[part]) / expected).astype(np.float32)))
+    values = [vectors, contexts]
+    means, squares = ([np.zeros_like(v) for v in values] for _ in range(2))
+    for step in range(1, CLASS_STEPS + 1):
+        slopes = [np.zeros_like(v) for v in values]
+        for rows, cells, ratio in blocks:
+            push = contexts[rows] @ -vectors.T
+            np.exp(push, out=push)
+            push *= NOISE
+            push += 1
+            np.divide(np.float32(-NOISE), push, out=push)
+            push.ravel()[cells] += ratio * (1 + push.ravel()[cells] / NOISE)
+            slopes[0] += push.T @ (contexts[rows] * total[rows, None])
+            slopes[1][rows] = total[rows, None] * (push @ (vectors * share[:, None]))
+        slopes[0] *= share[:, None]
+        slopes[1][:, 0] = 0
+        for value, slope, mean, square in zip(values, slopes, means, squares):
+            slope -= CLASS_PRIOR * value
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            value += CLASS_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        contexts[:, 0] = 1
+    contexts[total == 0] = 0
+    parts = np.array_split(contexts, len(blocks) + 1)
+    return vectors[member], contexts, np.concatenate([np.log(np.exp(part @ vectors.T) @ share) for part in parts])
+
+
+class ClassModels:
+    """Vectors of all words of the shared table, and of the symbols before each class."""
+
+    def __init__(self, words: int):
+        self.vectors = np.zeros((words + 1, VECTOR), np.float32)
+        self.contexts = np.zeros((CLASSES, SYMBOLS, VECTOR), np.float32)
+        self.normalisers = np.zeros((CLASSES, SYMBOLS), np.float32)
+
+    def gains(self, codes: np.ndarray) -> np.ndarray:
+        """Per word of a class, how much the symbol before it changes the natural log of its share."""
+        at = classed_words(codes)
+        group, before = (codes[at] & 1023) - OWN_WORDS - 1, codes[at - 1] & 1023
+        return np.einsum("ij,ij->i", self.vectors[codes[at] >> 10], self.contexts[group, before]) - self.normalisers[group, before]
+
+
+def fit_classes(streams: DataFrame, words: int) -> ClassModels:
+    """Train the model of every class, one class a task. words: the size of the shared table."""
+
+    def run(pairs: pa.Table) -> pa.Table:
+        codes, word = np.unique(pairs["code"].to_numpy(), return_inverse=True)
+        vectors, contexts, normalisers = fit_class(word, pairs["before"].to_numpy(), pairs["n"].to_numpy())
+        group = [int(codes[0] & 1023) - OWN_WORDS - 1]
+        parts = [(codes >> 10).astype("<i4"), vectors, contexts, normalisers.astype("<f4")]
+        return pa.table([group, *[[p.tobytes()] for p in parts]], names=["class", "places", "vectors", "contexts", "normalisers"])
+
+    schema = "class long, places binary, vectors binary, contexts binary, normalisers binary"
+    models = ClassModels(words)
+    pairs = count_neighbours(streams)
+    for row in pairs.groupBy((F.col("code") % SYMBOLS).alias("class")).applyInArrow(run, schema).toLocalIterator():
+        models.vectors[np.frombuffer(row["places"], "<i4")] = np.frombuffer(row["vectors"], "<f4").reshape(-1, VECTOR)
+        models.contexts[row["class"]] = np.frombuffer(row["contexts"], "<f4").reshape(SYMBOLS, VECTOR)
+        models.normalisers[row["class"]] = np.frombuffer(row["normalisers"], "<f4")
+    return models
+
+
 def fit_words(counts: DataFrame, texts: int) -> WordTable:
     """The word table from all counts; counts is read several times, so it should be stored."""
     sizes = counts.agg(F.count("*").alias("types"), F.sum("n").alias("tokens")).first()
@@ -233,7 +358,7 @@ def fit_words(counts: DataFrame, texts: int) -> WordTable:
 
 
 def fit_model(streams: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, seed: int = 0) -> BilinearModel:
-    """Train on all symbol streams (one column): each task on its own, averaging the parameters after each round.
+    """Train on the symbols of all code streams (one column): each task on its own, averaging the parameters after each round.
 
     Every round reads the streams, so they should be stored.
     """
@@ -248,7 +373,7 @@ def fit_model(streams: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, s
             seen = 0
             for batch in batches:
                 for piece in pieces(batch, 0):
-                    streams = [np.frombuffer(s, "<u2").astype(np.int64) for s in piece.column(0).to_pylist()]
+                    streams = [read_codes(s) & 1023 for s in piece.column(0).to_pylist()]
                     two, one, word = (np.concatenate([s[i : len(s) - 2 + i] for s in streams]) for i in range(3))
                     order = own.random.permutation(len(word))
                     for at in range(0, len(order), BATCH):
@@ -297,26 +422,27 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                     shares = logs[classed].sum() - class_logs[symbols[classed]].sum()
                     rare = [word_hash(line[i]) for i in np.flatnonzero(places == 0).tolist()]
                     known = int((places > 0).sum()) + (table.texts > 0)
-                    stream = symbol_stream(codes).astype("<u2").tobytes()
-                    rows.append((len(line) + 1, known, float(logs.sum() + end_log), float(shares), rare, stream))
+                    rows.append((len(line) + 1, known, float(logs.sum() + end_log), float(shares), rare, code_stream(codes)))
                 types = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.binary()
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([*piece.columns[1:], *columns], names=names)
 
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "shares", "rare", "symbols"]
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, shares double, rare array<long>, symbols binary"
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "shares", "rare", "codes"]
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, shares double, rare array<long>, codes binary"
     columns = [F.col(text_col), F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out")]
     encoded = map_arrow(docs, columns, encode, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    shared = context.broadcast(fit_model(encoded.where(~F.col("held_out")).select("symbols"), table.class_totals))
+    streams = encoded.where(~F.col("held_out")).select("codes")
+    shared = context.broadcast((fit_model(streams, table.class_totals), fit_classes(streams, len(table.words))))
 
     def score(batches):
+        symbols, classes = shared.value
         for batch in batches:
-            streams = [np.frombuffer(s, "<u2").astype(np.int64) for s in batch.column(0).to_pylist()]
-            sums = [float(shared.value.log_probabilities(s).sum(dtype=np.float64)) / LN10 for s in streams]
+            streams = map(read_codes, batch.column(0).to_pylist())
+            sums = [float(symbols.log_probabilities(s & 1023).sum(dtype=np.float64) + classes.gains(s).sum(dtype=np.float64)) / LN10 for s in streams]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sums, pa.float64())], names=kept + ["model"])
 
     kept = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "shares"]
-    scored = encoded.select("symbols", *kept).mapInArrow(
+    scored = encoded.select("codes", *kept).mapInArrow(
         score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, shares double, model double"
     )
     rare = encoded.select("row", F.explode("rare").alias("word"))

@@ -319,6 +319,32 @@ def test_symbol_probabilities_add_up():
     assert np.exp(near[5] + far[9] - normaliser[9, 5]).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_words_of_a_class_follow_the_symbol_before_them():
+    """Words 0 to 9 mostly follow symbol 5, words 10 to 19 symbol 7; ten more occur once each."""
+    likely = [(w, 5 if w < 10 else 7, 30) for w in range(20)] + [(w, 7 if w < 10 else 5, 2) for w in range(20)]
+    word, before, n = map(np.array, zip(*likely, *[(w, 5, 1) for w in range(20, 30)]))
+    vectors, contexts, normalisers = language_model.fit_class(word, before, n)
+    counts = np.bincount(word, n) + 1
+    for symbol in (5, 7, 9):
+        chances = [c / counts.sum() * np.exp(vectors[w] @ contexts[symbol] - normalisers[symbol]) for w, c in enumerate(counts)]
+        assert sum(chances) == pytest.approx(1, abs=1e-4)
+        left, right = sum(chances[:10]), sum(chances[10:20])
+        if symbol == 9:
+            assert chances == pytest.approx(list(counts / counts.sum()), abs=1e-6)
+        else:
+            assert (left > 5 * right) if symbol == 5 else (right > 5 * left)
+
+
+def test_words_beyond_the_most_frequent_are_learned(spark):
+    """Each of six frequent words is followed by 400 words of its own, far more than have a symbol."""
+    pick = random.Random(4)
+    texts = [" ".join(f"m{m} w{m}{pick.randrange(400)}" for m in pick.choices(range(6), k=200)) for _ in range(600)]
+    scored = language_model.score_texts(frame(spark, texts), F.col("doc_id") % 7 == 2).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    pairs = 200 * sum(i % 7 == 2 for i in range(600))
+    best = -np.log10(6 * 400)
+    assert best - 0.35 < scored[0] / pairs < best  # knowing only the classes costs 0.5 more
+
+
 def test_each_language_has_its_own_band_in_any_script(spark):
     """Prose is made of a small vocabulary for each language; noise shuffles the letters of all its words."""
     pick = random.Random(11)
