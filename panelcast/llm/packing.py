@@ -31,8 +31,9 @@ from panelcast.llm.texts import map_arrow, pieces
 BINS = 128
 #: Tokens that a task packs at once.
 BLOCK_TOKENS = 6_000_000
-#: Words whose tokens a Python worker remembers.
+#: Words whose tokens a Python worker remembers, and their characters: without spaces, a word can be a whole text.
 REMEMBERED_WORDS = 800_000
+REMEMBERED_CHARACTERS = 32_000_000
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -106,15 +107,17 @@ class WordTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.held = Tokenizer.from_file(path), {}, 0
 
     def ids(self, texts: list[str], end: int) -> list[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         known = self.known
         new = list({w for line in split for w in line if w not in known})
-        if len(known) + len(new) > REMEMBERED_WORDS:
+        if len(known) + len(new) > REMEMBERED_WORDS or self.held > REMEMBERED_CHARACTERS:
             known.clear()
+            self.held = 0
             new = list({w for line in split for w in line})
+        self.held += sum(map(len, new))
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
             for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):

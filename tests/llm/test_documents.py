@@ -319,6 +319,16 @@ def test_symbol_probabilities_add_up():
     assert np.exp(near[5] + far[9] - normaliser[9, 5]).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_remembered_words_are_bounded_by_their_characters(monkeypatch, tokenizer_dir):
+    monkeypatch.setattr(packing, "REMEMBERED_CHARACTERS", 1_000)
+    tokens = packing.WordTokens(f"{tokenizer_dir}/word_bpe_49k.json")
+    for i in range(20):
+        text = f"{i} " + chr(0x4E00 + i) * 900
+        whole = tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokens.ids([text], 1)[0].tolist() == [*whole, 1]
+        assert sum(map(len, tokens.known)) < 2_000
+
+
 def test_words_of_a_class_follow_the_symbol_before_them():
     """Words 0 to 9 mostly follow symbol 5, words 10 to 19 symbol 7; ten more occur once each."""
     likely = [(w, 5 if w < 10 else 7, 30) for w in range(20)] + [(w, 7 if w < 10 else 5, 2) for w in range(20)]
