@@ -1,4 +1,4 @@
-"""CSV import, the delivery plan and the learner's backtest."""
+"""CSV import, the delivery plan, the learner's backtest and what request features are made from."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ import datetime as dt
 
 import pytest
 
+from panelcast.operators import features
 from panelcast.operators.delivery import delivery_plan
+from panelcast.operators.history import pair_week_aggregates
 from panelcast.plans import jobs
+from panelcast.plans.tables import load_inputs
 from panelcast.sources.ingest import import_csv
 from panelcast.sources.tables import read_catalog, read_csv_table, read_history
 
@@ -61,3 +64,17 @@ def test_learner_beats_the_constant_on_the_holdout_week(spark, sf_small):
     row = jobs.backtest_ftrl_forecast(spark, sf_small).first()
     assert row["rows"] == read_history(spark, sf_small).where("week = 9 and demand is not null").count()
     assert row["rmsle"] < row["constant_rmsle"]
+
+
+def test_fed_back_rows_join_the_aggregated_history(spark):
+    names = "week int, depot_id long, channel_id int, route_id int, client_id long, product_id long, demand double"
+    known = spark.createDataFrame([(9, 1, 1, 1, 1, 7, 2.0), (10, 1, 1, 1, 1, 7, 4.0), (10, 1, 1, 1, 2, 7, None)], names)
+    fed = spark.createDataFrame([(10, 2, 1, 1, 1, 7, 6.0), (10, 1, 1, 1, 3, 7, 1.0)], names)
+    extended = features.extend_pair_weeks(pair_week_aggregates(known), known, fed, 10)
+    whole = pair_week_aggregates(features.extend_history(known, fed))
+    assert sorted(map(str, extended.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_request_features_start_from_the_stored_aggregate(spark, sf_small):
+    read = jobs.week10_features(load_inputs(spark, sf_small)).inputFiles()
+    assert read and not any("demand_history" in file for file in read)
