@@ -16,7 +16,7 @@ import xxhash
 from compare import duck_for
 from pyspark.sql import functions as F
 
-from panelcast.operators import ftrl, hashing
+from panelcast.operators import ftrl, hashing, scaling, segments
 from panelcast.plans import backtests, jobs, models
 from panelcast.plans.reference_sql import REFERENCE_SQL
 from panelcast.plans.tables import load_inputs
@@ -382,3 +382,14 @@ def test_cluster_forecast_backtest_beats_constant(spark, sf_small):
     trained = jobs.build_training_table(inp, (9,)).filter(F.col("demand").isNotNull()).count()
     assert r["week"] == 9 and r["rows"] == week9 >= trained > 0
     assert r["rmsle"] < r["constant_rmsle"]
+
+
+def test_no_partition_of_segmented_points_grows_with_the_table(spark, monkeypatch):
+    rows = spark.range(0, 3_000, 1, 1).select((F.col("id") % 3 * 100 + F.rand(1)).alias("a"), (F.col("id") % 3 % 2 * 100 + F.rand(2)).alias("b"))
+    stats = scaling.feature_stats(rows, ["a", "b"])
+    whole, _ = segments.build_segmentation(rows, stats)
+    monkeypatch.setattr(segments, "PART_ROWS", 500)
+    dealt, points = segments.build_segmentation(rows, stats)
+    sizes = points.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] < 1_000 and sizes[1] == 3_000
+    assert np.allclose(dealt.centroids, whole.centroids)
